@@ -76,5 +76,11 @@ def is_finite(x: str | Column) -> Column:
 
 
 def micros(ts: str | Column) -> Column:
-    """Microseconds since the epoch of a TIMESTAMP_NTZ read as UTC."""
-    return F.unix_micros(_col(ts).cast("timestamp"))
+    """Microseconds since 1970-01-01 00:00 of a TIMESTAMP_NTZ (no time zone involved)."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
+
+
+def minutes_between(start: str | Column, end: str | Column) -> Column:
+    """Whole minutes from ``start`` to ``end``, rounded down (may be negative)."""
+    us = micros(end) - micros(start)
+    return F.floor(us / F.lit(60_000_000)).cast("long")
