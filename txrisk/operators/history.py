@@ -111,36 +111,37 @@ def amount_outliers(lines: DataFrame, history_days: int = 30, min_history: int =
     """
     span = history_days * MICROS_PER_DAY
     data = (_timed(lines).where(is_finite(F.col("amount")))
-            .withColumn("cents", F.round(F.col("amount") * 100).cast("decimal(38,0)")))
+            .withColumn("cents", F.round(F.col("amount") * 100).cast("long")))
     rows = data.select("customer_id", *KEY, "amount", "t_us", "cents",
                        F.lit(False).alias("probe"))
     probes = data.select("customer_id", *KEY, "amount", (F.col("t_us") - span).alias("t_us"),
-                         F.lit(0).cast("decimal(38,0)").alias("cents"), F.lit(True).alias("probe"))
+                         F.lit(0).cast("long").alias("cents"), F.lit(True).alias("probe"))
     both = rows.unionByName(probes).withColumn(
         "day", F.floor(F.col("t_us") / MICROS_PER_DAY).cast("long"))
     weight = F.when(F.col("probe"), F.lit(0)).otherwise(F.lit(1))
+    # Squared cents exceed 64 bits for large amounts, so only they are DECIMAL.
+    square = F.col("cents").cast("decimal(38,0)") * F.col("cents").cast("decimal(38,0)")
 
     # Totals of rows strictly before t within the customer-day.
     before = (Window.partitionBy("customer_id", "day").orderBy("t_us")
               .rangeBetween(Window.unboundedPreceding, -1))
     local = both.withColumns({
         "n_in": F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"),
-        "s_in": F.coalesce(F.sum("cents").over(before), F.lit(0)).cast("decimal(38,0)"),
-        "q_in": F.coalesce(F.sum(F.col("cents") * F.col("cents")).over(before),
-                           F.lit(0)).cast("decimal(38,0)"),
+        "s_in": F.coalesce(F.sum("cents").over(before), F.lit(0)).cast("long"),
+        "q_in": F.coalesce(F.sum(square).over(before), F.lit(0)).cast("decimal(38,0)"),
     })
 
     # Per-day offsets: totals of all earlier days of the customer. Probe days
     # enter with zero weight so that every day a probe lands on has an offset.
     per_day = (both.groupBy("customer_id", "day")
                .agg(F.sum(weight).alias("n_d"), F.sum("cents").alias("s_d"),
-                    F.sum(F.col("cents") * F.col("cents")).alias("q_d")))
+                    F.sum(square).alias("q_d")))
     earlier = (Window.partitionBy("customer_id").orderBy("day")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_day.select(
         "customer_id", "day",
         F.coalesce(F.sum("n_d").over(earlier), F.lit(0)).cast("long").alias("n_off"),
-        F.coalesce(F.sum("s_d").over(earlier), F.lit(0)).cast("decimal(38,0)").alias("s_off"),
+        F.coalesce(F.sum("s_d").over(earlier), F.lit(0)).cast("long").alias("s_off"),
         F.coalesce(F.sum("q_d").over(earlier), F.lit(0)).cast("decimal(38,0)").alias("q_off"))
     prefix = (local.join(offsets, ["customer_id", "day"])
               .select("customer_id", *KEY, "amount", "probe",
@@ -157,7 +158,8 @@ def amount_outliers(lines: DataFrame, history_days: int = 30, min_history: int =
         (F.col("q") - F.col("q0")).alias("s2"))
     n = F.col("prior_count")
     mean = F.col("s1").cast("double") / n / 100.0
-    spread = (n * F.col("s2") - F.col("s1") * F.col("s1")).cast("double")
+    s1 = F.col("s1").cast("decimal(38,0)")
+    spread = (n.cast("decimal(38,0)") * F.col("s2") - s1 * s1).cast("double")
     stddev = F.sqrt(F.greatest(spread, F.lit(0.0)) / (n * (n - 1))) / 100.0
     scored = hist.where(n >= min_history).withColumns({"prior_mean": mean, "prior_stddev": stddev})
     return (scored.where(F.col("amount") > F.col("prior_mean") + sigmas * F.col("prior_stddev"))
