@@ -67,7 +67,7 @@ def synth_feed_with_fraud(spark: SparkSession, data_dir: str, seed: int = 42,
 
 
 # Positions in landing order; rows equal in the three order columns are
-# interchangeable, so the reference numbers them in any order among themselves.
+# interchangeable, so this SQL may number them in any order among themselves.
 ASSIGN_TRANSACTION_IDS_SQL = """
 SELECT printf('TX%04d', row_number() OVER (ORDER BY landed_at, source_file, line_no)) AS new_transaction_id,
        source_file, line_no
