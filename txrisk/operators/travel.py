@@ -22,25 +22,36 @@ from txrisk.functions.parsing import normalized_country, trimmed
 OPEN_END = "9999-12-31 00:00:00"
 
 
+def _merge_spans(spans: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge overlapping or touching [s, e) spans within ``keys``, summing ``notices``."""
+    ordered = Window.partitionBy(*keys).orderBy("s", "e")
+    reach = F.max("e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = spans.withColumn("new", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0))
+    numbered = starts.withColumn("period", F.sum("new").over(
+        ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy(*keys, "period")
+            .agg(F.min("s").alias("s"), F.max("e").alias("e"), F.sum("notices").alias("notices"))
+            .drop("period"))
+
+
 def merge_travel_notices(notices: DataFrame) -> DataFrame:
     """Per customer, the union of its notices' [start, end) as maximal periods.
 
     Notices ending before they start are ignored; overlapping or touching
-    notices merge; a NULL end means no end.
+    notices merge; a NULL end means no end. Merging is associative, so it runs
+    in two steps: first within (customer, month of start), then over the far
+    fewer partial periods of each customer, which keeps a customer with very
+    many notices from sorting them all in one task.
     """
     open_end = F.lit(OPEN_END).cast("timestamp_ntz")
     valid = (notices.where(F.col("travel_end").isNull() | (F.col("travel_end") >= F.col("travel_start")))
              .select("customer_id", F.col("travel_start").alias("s"),
-                     F.coalesce("travel_end", open_end).alias("e")))
-    ordered = Window.partitionBy("customer_id").orderBy("s", "e")
-    reach = F.max("e").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    starts = valid.withColumn("new", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0))
-    numbered = starts.withColumn("period", F.sum("new").over(
-        ordered.rowsBetween(Window.unboundedPreceding, 0)))
-    merged = (numbered.groupBy("customer_id", "period")
-              .agg(F.min("s").alias("period_start"), F.max("e").alias("e"),
-                   F.count(F.lit(1)).alias("notices")))
-    return merged.select("customer_id", "period_start",
+                     F.coalesce("travel_end", open_end).alias("e"),
+                     F.lit(1).cast("long").alias("notices"),
+                     F.date_trunc("month", "travel_start").alias("month")))
+    partial = _merge_spans(valid, ["customer_id", "month"]).drop("month")
+    merged = _merge_spans(partial, ["customer_id"])
+    return merged.select("customer_id", F.col("s").alias("period_start"),
                          F.when(F.col("e") != open_end, F.col("e")).alias("period_end"),
                          "notices")
 
