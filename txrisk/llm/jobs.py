@@ -2,12 +2,54 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txrisk.llm.near_duplicates import near_duplicates
+from txrisk.llm.piece_codec import encode_documents
+from txrisk.llm.sharding import shard_by_size
+from txrisk.llm.token_counts import token_counts
+from txrisk.llm.token_files import token_file_index
+from txrisk.llm.vector_search import top_k
 from txrisk.sources.tables import read_table
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file of ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents say nearly the same, and which one stands for each group?"""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4)
+
+
+def balanced_document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Into which of 24 shards of nearly equal bytes does each document go, and where in it?"""
+    return shard_by_size(read_table(spark, data_dir, "documents"), shards=24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which five embeddings match each query embedding (every fiftieth id) best?"""
+    return top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens has each document, and which exceed a 4096-token context?"""
+    return token_counts(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Which ids does each document hold in the memory-mapped training files, and where?"""
+    definition = tokenizer_file("word_bpe_49k.json", tokenizers).decode()
+    return token_file_index(read_table(spark, data_dir, "documents"), definition, end_id=2)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The SentencePiece ids of each document, with both round trips checked."""
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
