@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.decontamination import find_leaks
 from txrisk.llm.near_duplicates import near_duplicates
 from txrisk.llm.piece_codec import encode_documents
 from txrisk.llm.sharding import shard_by_size
 from txrisk.llm.token_counts import token_counts
 from txrisk.llm.token_files import token_file_index
+from txrisk.llm.toxicity import score_toxicity, train_toxicity
 from txrisk.llm.vector_search import top_k
+from txrisk.llm.warc import archived_pages
 from txrisk.sources.tables import read_table
 
 
@@ -22,6 +25,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def fold(key: str, folds: int) -> Column:
+    """A stable fold number for each id."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents say nearly the same, and which one stands for each group?"""
     return near_duplicates(read_table(spark, data_dir, "documents"), words=4)
@@ -53,3 +61,21 @@ def document_token_files(spark: SparkSession, data_dir: str, tokenizers: str | N
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """The SentencePiece ids of each document, with both round trips checked."""
     return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items occur in which documents, also slightly edited?"""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each document toxic? A fifth of the documents is held out from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 5) == 0
+    weights = train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, weights).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def archived_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What do the web archives written from the pages hold, read back record by record?"""
+    return archived_pages(read_table(spark, data_dir, "pages"), with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
