@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txrisk.llm.class_model import score_texts
 from txrisk.llm.decontamination import find_leaks
 from txrisk.llm.near_duplicates import near_duplicates
 from txrisk.llm.piece_codec import encode_documents
@@ -79,3 +80,10 @@ def archived_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What do the web archives written from the pages hold, read back record by record?"""
     return archived_pages(read_table(spark, data_dir, "pages"), with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable is each text under a class-based model of nine tenths of the documents?"""
+    held_out = fold("doc_id", 10) == 0
+    return score_texts(read_table(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -14,6 +14,7 @@ import uuid
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from txrisk.session import new_run_folder
 
@@ -25,6 +26,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs``, with all columns, but for those whose doc_id is in ``dropped``.
+
+    The ids are written first, so that Spark knows their size when it picks the join."""
+    ids = materialize(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
+    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+
+
 def open_folder(address: str) -> tuple[pafs.FileSystem, str]:
     """File system and path of a folder address; local files are memory-mapped when read."""
     local = re.sub(r"^file:/*", "/", address)
