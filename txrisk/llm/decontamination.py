@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.storage import without_documents
+from txrisk.llm.storage import select_documents
 
 _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).translate(
     bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode()))
@@ -195,4 +195,4 @@ def find_leaks(docs: DataFrame, items: DataFrame, edits: float = 0.2, recall: fl
 
 def without_leaks(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents, with all their columns, in which no item occurs."""
-    return without_documents(docs, find_leaks(docs, items, **options))
+    return select_documents(docs, find_leaks(docs, items, **options), keep=False)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from txrisk.llm.storage import materialize
+from txrisk.llm.storage import materialize, select_documents
 from txrisk.llm.words import shingle_set
 from txrisk.operators.components import connected_components
 
@@ -163,7 +163,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     groups = materialize(members.join(leaders, "key").select("leader", "doc_id").distinct(), "groups")
     sizes = materialize(groups.groupBy("leader")
                         .agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks")), "group-sizes")
-    sets = materialize(shingle_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), words), "sets")
+    sets = materialize(shingle_sets(select_documents(docs, groups, keep=True), words), "sets")
 
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     blocks = (groups.join(sizes, "leader").withColumn("own", own)

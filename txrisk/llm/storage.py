@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from txrisk.session import new_run_folder
 
+SENT_IDS = 1_000_000
+
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a fresh folder and return it read back."""
@@ -26,12 +28,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs``, with all columns, but for those whose doc_id is in ``dropped``.
+def select_documents(docs: DataFrame, ids: DataFrame, keep: bool) -> DataFrame:
+    """``docs``, with all columns: only those whose doc_id is in ``ids``, or only the others.
 
-    The ids are written first, so that Spark knows their size when it picks the join."""
-    ids = materialize(dropped.select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")
+    The ids are written and counted first. Up to ``SENT_IDS`` of them go to every task,
+    so the texts stay where they are; more are joined by a shuffle."""
+    ids = materialize(ids.select(F.col("doc_id").alias("listed_id")).distinct(), "listed-ids")
+    listed = F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+    return docs.join(listed, docs["doc_id"] == listed["listed_id"], "left_semi" if keep else "left_anti")
 
 
 def open_folder(address: str) -> tuple[pafs.FileSystem, str]:
