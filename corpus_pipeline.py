@@ -14,7 +14,7 @@ from txrisk.llm.decontamination import without_leaks
 from txrisk.llm.jobs import tokenizer_file
 from txrisk.llm.near_duplicates import near_duplicates
 from txrisk.llm.piece_codec import encode_documents
-from txrisk.llm.storage import materialize, without_documents
+from txrisk.llm.storage import materialize, select_documents
 from txrisk.llm.toxicity import score_toxicity, train_toxicity
 from txrisk.sources.tables import read_table
 
@@ -22,12 +22,12 @@ from txrisk.sources.tables import read_table
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier trained on the labelled ones does not call toxic."""
     weights = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return without_documents(docs, score_toxicity(docs, weights).where("predicted = 1"))
+    return select_documents(docs, score_toxicity(docs, weights).where("predicted = 1"), keep=False)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near-duplicates."""
-    return without_documents(docs, near_duplicates(docs).where("not kept"))
+    return select_documents(docs, near_duplicates(docs).where("not kept"), keep=False)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
