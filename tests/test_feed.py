@@ -1,6 +1,8 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from txrisk.functions.parsing import event_time
+from txrisk.operators.feed_json import bronze_fields, classify_lines
 from txrisk.plans import feed
 
 CASES = [
@@ -24,3 +26,17 @@ def test_feed_gold_matches_sql(spark, request, folder):
     gold = feed.feed_gold(spark, feed.raw_lines(spark, data_dir),
                           spark.read.parquet(f"{data_dir}/bank_customers.parquet"))
     assert_same_rows(gold, feed.FEED_TO_ALERTS_SQL, data_dir)
+
+
+def test_lines_are_classified_by_their_json(spark):
+    # Made-up feed lines.
+    lines = {'{"amount":1,"amount":2}': (True, 1.0), '{"amount":3}': (True, 3.0), '{}': (True, None), '{"amount":4': (False, None),
+             '{"amount":5} {}': (False, None), '[{"amount":6}]': (False, None), '': (False, None), 'text': (False, None)}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    typed = classify_lines(rows).select("line", "valid", bronze_fields()["amount"].alias("amount")).collect()
+    assert {r.line: (r.valid, r.amount) for r in typed} == lines
+
+
+def test_event_time_ends_with_the_text(spark):
+    rows = spark.createDataFrame([("2025-02-01 10:00",), ("2025-02-01 10:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(event_time("t")).collect()] == [False, True]

@@ -2,6 +2,8 @@ import pytest
 
 from tests.compare import assert_same_rows
 from txrisk.plans import accounts, inputs, streams
+from txrisk.schemas import FEED_FIELDS
+from txrisk.streaming.stateful import drop_resent_copies
 
 CASES = [
     (streams.enrich_and_flag_stream, inputs.SILVER_SQL),
@@ -22,3 +24,22 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_streams_read_part_files_in_any_order(spark, small_dir, scratch):
+    """A table stored as several part files, taken up out of landing order, gives the batch result."""
+    feed = spark.read.parquet(f"{small_dir}/payment_feed.parquet")
+    feed.repartitionByRange(4, feed["landed_at"].desc()).write.parquet(f"{scratch}/payment_feed.parquet")
+    assert_same_rows(streams.customer_spend_daily_stream(spark, scratch), streams.CUSTOMER_SPEND_DAILY_STREAM_SQL, small_dir)
+
+
+def test_resent_copies_never_cost_an_unseen_row(spark, small_dir, scratch):
+    """Files that land days apart and are taken up newest first keep every distinct row."""
+    feed = spark.read.parquet(f"{small_dir}/payment_feed.parquet")
+    feed.repartitionByRange(3, feed["landed_at"].desc()).write.parquet(f"{scratch}/payment_feed.parquet")
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/payment_feed.parquet")
+    query = (drop_resent_copies(stream).writeStream.trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch}/checkpoint").start(f"{scratch}/out", format="parquet"))
+    query.awaitTermination()
+    fields = feed.select(*FEED_FIELDS).distinct()
+    assert spark.read.parquet(f"{scratch}/out").select(*FEED_FIELDS).distinct().count() == fields.count()

@@ -110,3 +110,10 @@ def test_review_sample_counts(spark, small_dir):
         assert abs(kept.get(sev, 0) - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 1
     again = dashboard.review_sample_by_severity(spark, small_dir, seed=11)
     assert again.exceptAll(sample).count() == 0
+
+
+def test_phone_clusters_follow_a_chain_of_300(spark):
+    # Made-up phone numbers: each customer shares one with the next.
+    rows = [(i, f"+316{n:08d}") for i in range(300) for n in (i, i + 1)]
+    got = phone_clusters(spark.createDataFrame(rows, "customer_id long, phone_number string")).collect()
+    assert sorted(map(tuple, got)) == [(i, 0, 300) for i in range(300)]

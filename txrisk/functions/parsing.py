@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 # Accepted event-time text: yyyy-MM-dd HH:mm, optionally :ss, with a space or
 # a 'T' between date and time. Read as UTC wall-clock time.
-EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?$"
+EVENT_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2})?\z"
 
 # A whole number after trimming white space.
-WHOLE_NUMBER_PATTERN = r"^[+-]?\d+$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?\d+\z"
 
 # An ISO calendar date written exactly yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -1,12 +1,8 @@
 """Customers linked through shared phone numbers (possible mule networks).
 
-Links form a bipartite graph of customer ids and normalised phone numbers;
-groups are its connected components. Components are found by min-label
-propagation: every customer starts with its own id as label, each phone takes
-the smallest label of its customers, and each customer the smallest label of
-its phones, until nothing changes. Both steps are aggregations (combined
-map-side, so a phone shared by very many customers is no hot spot), and the
-labels are checkpointed every few rounds to keep the plan short.
+Every customer is linked to the smallest customer id with the same normalised
+phone number, so a phone shared by very many customers adds one link each;
+groups are the connected components of these links, however long the chains.
 """
 
 from __future__ import annotations
@@ -15,40 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import trimmed
+from txrisk.operators.components import connected_components
 
 
 def normalized_phone(col: str = "phone_number") -> F.Column:
     """Phone trimmed of white space; a leading '06' becomes '+316'."""
     t = trimmed(col)
-    return F.when(t.startswith("06"), F.concat(F.lit("+316"), F.substring(t, 3, 1_000_000))).otherwise(t)
+    return F.when(t.startswith("06"), F.regexp_replace(t, "^06", "+316")).otherwise(t)
 
 
-def phone_clusters(customers: DataFrame, max_rounds: int = 100, checkpoint_every: int = 4) -> DataFrame:
+def phone_clusters(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id of its group), cluster_size, for
     groups of two or more distinct customers."""
-    edges = (customers.select("customer_id", normalized_phone().alias("phone"))
-             .where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-             .distinct())
-    shared = (edges.groupBy("phone").agg(F.count_distinct("customer_id").alias("n"))
-              .where(F.col("n") >= 2).select("phone"))
-    edges = edges.join(shared, "phone").checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for round_no in range(1, max_rounds + 1):
-        phone_label = (edges.join(labels, "customer_id")
-                       .groupBy("phone").agg(F.min("label").alias("plabel")))
-        proposed = (edges.join(phone_label, "phone")
-                    .groupBy("customer_id").agg(F.min("plabel").alias("candidate")))
-        updated = (labels.join(proposed, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("candidate", "label")).alias("label"),
-                           (F.coalesce("candidate", "label") < F.col("label")).alias("changed")))
-        if round_no % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.cache()
-        changed = updated.where("changed").limit(1).count()
-        labels = updated.select("customer_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (labels.join(sizes, "label").where(F.col("cluster_size") >= 2)
-            .select("customer_id", F.col("label").alias("cluster_id"), "cluster_size"))
+    owners = (customers.select("customer_id", normalized_phone().alias("phone"))
+              .where(F.col("phone").isNotNull() & (F.col("phone") != "")))
+    first = owners.groupBy("phone").agg(F.min("customer_id").alias("first_id"))
+    groups = connected_components(owners.join(first, "phone"), "customer_id", "first_id").checkpoint()
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return groups.join(sizes, "component").select(
+        F.col("node").alias("customer_id"), F.col("component").alias("cluster_id"), "cluster_size")

@@ -32,10 +32,12 @@ def layers_for_run(spark: SparkSession, purpose: str) -> Layers:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed table read as a stream of its Parquet files."""
+    """A landed table, one file or a folder of part files, read as a stream.
+
+    The address is a pattern that only the table matches: a stream source takes
+    a folder or a pattern, and the folder itself holds all other tables too."""
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(data_dir))
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
 def feed_as_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,7 @@ changelog is append-only; a micro-batch that is retried after a failure
 writes identical rows again, which the latest-row view absorbs. Aggregation
 state lives in the query's checkpoint.
 
-No watermark is set by default, so late rows are never dropped; pass one to
-bound the state when the lateness of the data is known.
+No watermark is set, so late rows are never dropped.
 """
 
 from __future__ import annotations
@@ -50,17 +49,13 @@ def latest(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFram
     return log.groupBy(*keys).agg(newest.alias("v")).select(*keys, *[F.col("v")[c].alias(c) for c in values])
 
 
-def stream_lines(feed_stream: DataFrame, delay: str = "1 hour") -> DataFrame:
+def stream_lines(feed_stream: DataFrame) -> DataFrame:
     """Distinct lines of a feed stream, with their event time.
 
-    Copies of a line share its file and landing time, so de-duplication keys
-    on (source_file, line_no, landed_at) with a watermark on the landing time;
-    its state is dropped once the landing time has moved on by ``delay``.
+    Copies share (source_file, line_no). Files may be taken up in any order, so
+    there is no watermark, which would discard lines; the state keeps the keys.
     """
-    return (feed_stream.withColumn("_landed", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_landed", delay)
-            .dropDuplicates(["source_file", "line_no", "_landed"])
-            .drop("_landed")
+    return (feed_stream.dropDuplicates(["source_file", "line_no"])
             .withColumn("event_time", event_time("timestamp")))
 
 

@@ -85,11 +85,15 @@ class Layers:
          .write.mode("ignore").parquet(self.started_marker(layer)))
 
     def guard(self, layer: str) -> None:
-        """Refuse to start when only one of table and checkpoint exists."""
+        """Refuse to start when only one of table and checkpoint exists.
+
+        A run may stop between its first data and its first commit entry, or before
+        either; Spark resumes both from the checkpoint's own records."""
         has_table = (path_exists(self.spark, self.started_marker(layer))
                      or path_exists(self.spark, self.data_path(layer)))
-        has_checkpoint = path_exists(self.spark, f"{self.checkpoint(layer)}/commits")
-        if has_table != has_checkpoint:
+        has_checkpoint = path_exists(self.spark, f"{self.checkpoint(layer)}/metadata")
+        has_commits = path_exists(self.spark, f"{self.checkpoint(layer)}/commits")
+        if has_table and not has_checkpoint or has_commits and not has_table:
             raise RuntimeError(
                 f"{self.table(layer)}: table and checkpoint disagree "
                 f"(table {'present' if has_table else 'missing'}, checkpoint "
