@@ -17,6 +17,7 @@ CASES = [
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
+    feed.reset_feed_schema(spark, data_dir)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
 
 

@@ -57,38 +57,38 @@ def inactive_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
     return customers.select("customer_id").distinct().join(active, "customer_id", "left_anti")
 
 
-def nearest_rank(hist: DataFrame, group: str, value: str, count: str, q: float) -> DataFrame:
-    """Exact nearest-rank quantile per group from a histogram.
-
-    ``hist`` holds one row per (group, value) with its ``count``; the result
-    is the smallest value with at least a share ``q`` of the group's values at
-    or below it.
-    """
-    ratio = Fraction(str(q))
-    running = (Window.partitionBy(group).orderBy(value)
+def with_ranks(hist: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """A histogram with what ``nearest_rank`` needs: how many of a group's known
+    values are at or below each one (``upto``), and how many there are (``known``)."""
+    known = F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0)
+    running = (Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last())
                .rowsBetween(Window.unboundedPreceding, 0))
-    ranked = hist.withColumns({"_cum": F.sum(count).over(running),
-                               "_n": F.sum(count).over(Window.partitionBy(group))})
-    return (ranked.where(F.col("_cum") * ratio.denominator >= F.col("_n") * ratio.numerator)
-            .groupBy(group).agg(F.min(value).alias(value)))
+    return hist.withColumns({"upto": F.sum(known).over(running),
+                             "known": F.sum(known).over(Window.partitionBy(group))})
+
+
+def nearest_rank(value: str, q: float) -> Column:
+    """Aggregate: the smallest value with at least a share ``q`` of the group's known
+    values at or below it; NULL without known values."""
+    share = Fraction(str(q))
+    reached = F.col("upto") * share.denominator >= F.col("known") * share.numerator
+    return F.min(F.when(reached, F.col(value)))
 
 
 def late_arrival_report(lines: DataFrame) -> DataFrame:
     """Per landing day: lines, timed lines, lines over an hour late, exact
     nearest-rank median and 99th percentile of lateness, and the maximum."""
-    with_lag = lines.withColumns({"day": F.to_date("landed_at"),
-                                  "lag": minutes_between("event_time", "landed_at")})
-    summary = (with_lag.groupBy("day")
-               .agg(F.count(F.lit(1)).alias("lines"),
-                    F.count("lag").alias("timed"),
-                    F.count(F.when(F.col("lag") > 60, F.lit(1))).alias("late_1h"),
-                    F.max("lag").alias("max_lag")))
-    hist = (with_lag.where(F.col("lag").isNotNull())
-            .groupBy("day", "lag").agg(F.count(F.lit(1)).alias("k")))
-    p50 = nearest_rank(hist, "day", "lag", "k", 0.5).withColumnRenamed("lag", "p50")
-    p99 = nearest_rank(hist, "day", "lag", "k", 0.99).withColumnRenamed("lag", "p99")
-    return (summary.join(p50, "day", "left").join(p99, "day", "left")
-            .select("day", "lines", "timed", "late_1h", "p50", "p99", "max_lag"))
+    hist = (lines.groupBy(F.to_date("landed_at").alias("day"),
+                          minutes_between("event_time", "landed_at").alias("lag"))
+            .agg(F.count(F.lit(1)).alias("k")))
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(F.when(rows, F.col("k"))), F.lit(0))
+
+    return (with_ranks(hist, "day", "lag", "k").groupBy("day")
+            .agg(F.sum("k").alias("lines"), total(F.col("lag").isNotNull()).alias("timed"),
+                 total(F.col("lag") > 60).alias("late_1h"), nearest_rank("lag", 0.5).alias("p50"),
+                 nearest_rank("lag", 0.99).alias("p99"), F.max("lag").alias("max_lag")))
 
 
 # Issues a customer id can show in the snapshot.
@@ -97,13 +97,9 @@ CUSTOMER_ISSUES = ("repeated_id", "conflicting_versions", "missing_spending_leve
 
 
 def customer_quality_report(customers: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """One row per customer id and issue found, with the number of rows showing it.
-
-    ``country_codes`` is a fixed reference list of a few dozen names, so it is
-    broadcast.
-    """
-    names = F.broadcast(country_codes.select(F.col("country_name").alias("country"))
-                        .distinct().withColumn("known", F.lit(True)))
+    """One row per customer id and issue found, with the number of rows showing it."""
+    names = (country_codes.select(F.col("country_name").alias("country"))
+             .distinct().withColumn("known", F.lit(True)))
     rows = customers.join(names, "country", "left").select(*CUSTOMER_FIELDS, "known")
 
     def count_of(predicate: Column) -> Column:

@@ -20,21 +20,14 @@ MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-_ROW_COUNTS: dict[int, int] = {}
-
-
 def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+    """``broadcast(df)`` when it now holds at most ``max_rows`` rows, else ``df``.
 
-    The count is remembered per logical plan, so a dimension read by many
-    jobs of one session is counted once.
+    The rows are counted on every call, because a table may have grown since the last.
     """
-    if df.isStreaming:
+    if df.isStreaming or df.count() > max_rows:
         return df
-    key = df.semanticHash()
-    if key not in _ROW_COUNTS:
-        _ROW_COUNTS[key] = df.count()
-    return F.broadcast(df) if _ROW_COUNTS[key] <= max_rows else df
+    return F.broadcast(df)
 
 
 def bucket_with_halo(df: DataFrame, time_us: str | Column, horizon_us: int,

@@ -82,11 +82,9 @@ def travel_exempt(rows: DataFrame, periods: DataFrame, ts: str = "timestamp") ->
 
 def residence_codes(customers_country: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Attach ``residence_code``: the code whose name equals the trimmed
-    customer country, case-insensitively. The code list is a small fixed
-    reference table, so it is broadcast."""
-    codes = F.broadcast(country_codes.select(F.lower("country_name").alias("_name"),
-                                             F.col("country_code").alias("residence_code"))
-                        .dropDuplicates(["_name"]))
+    customer country, case-insensitively (of several such codes, the first in order)."""
+    codes = (country_codes.groupBy(F.lower("country_name").alias("_name"))
+             .agg(F.min("country_code").alias("residence_code")))
     return (customers_country.withColumn("_name", F.lower(trimmed("customer_country")))
             .join(codes, "_name", "left").drop("_name"))
 

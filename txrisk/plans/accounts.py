@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.operators import accounts, scoring
+from txrisk.operators import accounts
 from txrisk.plans import inputs
 from txrisk.plans.inputs import SILVER_GOLD_SQL
 from txrisk.session import new_run_folder
 from txrisk.sources.tables import read_table
 
+LOCK_EVENT_COLUMNS = ("customer_id", "transaction_timestamp", "`2FA_account_locked`")
+LOCK_EVENT_SCHEMA = "customer_id long, transaction_timestamp timestamp_ntz, `2FA_account_locked` boolean"
+
 
 def verifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "verifications")
@@ -94,49 +99,50 @@ FROM once GROUP BY 1, 2
 """
 
 
-def merge_lock_batch(spark: SparkSession, state_root: str, version: int, batch_id: str,
-                     gold_batch: DataFrame, verification_batch: DataFrame) -> int:
-    """Upsert one batch into the account-lock state; returns the new version.
+def merge_lock_batch(spark: SparkSession, state_root: str, state: str | None, batch_id: str,
+                     gold_batch: DataFrame, verification_batch: DataFrame) -> str:
+    """Upsert one batch into the account-lock state; returns the folder of the new state.
 
-    The state is kept as numbered versions under ``state_root``, each a
-    Parquet table of per-customer partial state plus the ids of the batches
-    merged so far. A batch whose id was merged before changes nothing.
+    A state folder holds per-customer partial state and the ids of the batches
+    merged so far. Each attempt writes both to a folder of its own and never
+    touches ``state``, so a merge that stopped halfway can simply be repeated.
+    A batch whose id was merged before changes nothing.
     """
-    if version > 0:
-        merged = spark.read.parquet(f"{state_root}/batches/v={version}")
-        if merged.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return version
-        previous = spark.read.parquet(f"{state_root}/state/v={version}")
-    else:
-        merged, previous = None, None
-    delta = accounts.lock_state_delta(gold_batch, verification_batch)
-    state = delta if previous is None else accounts.combine_lock_state(previous.unionByName(delta))
-    nxt = version + 1
-    state.write.parquet(f"{state_root}/state/v={nxt}")
-    ids = spark.createDataFrame([(batch_id,)], "batch_id string")
-    (ids if merged is None else merged.unionByName(ids)).write.parquet(f"{state_root}/batches/v={nxt}")
-    return nxt
+    merged = spark.createDataFrame([(batch_id,)], "batch_id string")
+    customers = accounts.lock_state_delta(gold_batch, verification_batch)
+    if state is not None:
+        earlier = spark.read.parquet(f"{state}/batches")
+        if not earlier.where(F.col("batch_id") == batch_id).isEmpty():
+            return state
+        merged = earlier.unionByName(merged)
+        customers = accounts.combine_lock_state(spark.read.parquet(f"{state}/customers").unionByName(customers))
+    folder = f"{state_root}/state-{uuid.uuid4().hex}"
+    customers.write.parquet(f"{folder}/customers")
+    merged.coalesce(1).write.parquet(f"{folder}/batches")
+    return folder
 
 
 def account_lock_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the account-lock table current with weekly merges.
 
     Alerts are batched by the week their file landed and verifications by the
-    week they happened (undated ones form their own batch). Batches are merged
-    in order and the last one is replayed once, which changes nothing.
+    week they happened (undated ones form their own batch). The locks are written
+    once, partitioned by week, so each merge reads its own week only. Batches are
+    merged in order and the last one is replayed once, which changes nothing.
     """
     root = new_run_folder(spark, "account-locks")
-    week = "yyyy-MM-dd"
-    feed = inputs.feed(spark, data_dir).withColumn(
-        "_batch", F.date_format(F.date_trunc("week", "landed_at"), week))
-    silver = scoring.silver(feed, inputs.customers(spark, data_dir), keep=("_batch",))
-    gold_all = scoring.gold(silver, keep=("_batch",))
-    ver = verifications(spark, data_dir).withColumn(
-        "_batch", F.coalesce(F.date_format(F.date_trunc("week", "verified_at"), week), F.lit("undated")))
-    weeks = sorted(r[0] for r in gold_all.select("_batch").union(ver.select("_batch")).distinct().collect())
-    version = 0
-    for b in weeks + weeks[-1:]:
-        version = merge_lock_batch(spark, root, version, f"week-{b}",
-                                   gold_all.where(F.col("_batch") == b),
-                                   ver.where(F.col("_batch") == b))
-    return accounts.lock_table(spark.read.parquet(f"{root}/state/v={version}"))
+
+    def week(time: str) -> Column:
+        return F.coalesce(F.date_format(F.date_trunc("week", time), "yyyy-MM-dd"), F.lit("undated")).alias("week")
+
+    gold = inputs.gold_rows(spark, data_dir, keep=("landed_at",))
+    (accounts.lock_events(gold).select(*LOCK_EVENT_COLUMNS, week("landed_at"))
+     .write.partitionBy("week").parquet(f"{root}/locks"))
+    locks = spark.read.schema(f"{LOCK_EVENT_SCHEMA}, week string").parquet(f"{root}/locks")
+    checks = verifications(spark, data_dir).select("*", week("verified_at"))
+    weeks = sorted(r.week for r in locks.select("week").union(checks.select("week")).distinct().collect())
+    state = None
+    for name in [*weeks, *weeks[-1:]] or ["none"]:
+        state = merge_lock_batch(spark, root, state, f"week-{name}",
+                                 locks.where(F.col("week") == name), checks.where(F.col("week") == name))
+    return accounts.lock_table(spark.read.parquet(f"{state}/customers"))

@@ -15,7 +15,8 @@ from txrisk.plans.inputs import PIN_COUNT_SQL, TIMED_LINES_SQL
 
 def repeated_pin_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """PIN failures with another failure of the customer within 24 hours."""
-    return history.repeated_pin_failures(inputs.timed_lines(spark, data_dir))
+    return history.repeated_pin_failures(
+        inputs.timed_lines(spark, data_dir, "customer_id", "timestamp", "pin_mistakes"))
 
 
 REPEATED_PIN_FAILURES_SQL = TIMED_LINES_SQL + f"""
@@ -33,7 +34,8 @@ SELECT source_file, line_no, customer_id, event_time, prior_failures FROM (
 
 def tx_velocity_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose customer made more than ten lines within the preceding hour."""
-    return history.tx_velocity(inputs.timed_lines(spark, data_dir))
+    return history.tx_velocity(
+        inputs.timed_lines(spark, data_dir, "customer_id", "timestamp"))
 
 
 TX_VELOCITY_PER_CUSTOMER_SQL = TIMED_LINES_SQL + """
@@ -48,7 +50,8 @@ HAVING count(*) > 10
 
 def country_hop_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive lines in different countries less than two hours apart."""
-    return history.country_hops(inputs.timed_lines(spark, data_dir))
+    return history.country_hops(
+        inputs.timed_lines(spark, data_dir, "customer_id", "timestamp", "country"))
 
 
 COUNTRY_HOP_SEQUENCES_SQL = TIMED_LINES_SQL + r"""
@@ -70,7 +73,8 @@ FROM seq WHERE pf IS NOT NULL AND pc <> cn AND event_time - pt < INTERVAL 120 MI
 
 def amount_outlier_vs_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts far above the customer's own spending over the previous 30 days."""
-    return history.amount_outliers(inputs.timed_lines(spark, data_dir))
+    return history.amount_outliers(
+        inputs.timed_lines(spark, data_dir, "customer_id", "timestamp", "amount"))
 
 
 AMOUNT_OUTLIER_VS_HISTORY_SQL = TIMED_LINES_SQL + """
@@ -91,7 +95,8 @@ SELECT * FROM hist WHERE prior_count >= 5 AND amount > prior_mean + 3 * prior_st
 
 def new_country_for_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of each customer in each country."""
-    return history.first_country_use(inputs.timed_lines(spark, data_dir))
+    return history.first_country_use(
+        inputs.timed_lines(spark, data_dir, "customer_id", "timestamp", "country"))
 
 
 NEW_COUNTRY_FOR_CUSTOMER_SQL = TIMED_LINES_SQL + r"""
@@ -109,7 +114,7 @@ FROM ok GROUP BY customer_id, cn
 
 def spending_level_breach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose 90th-percentile payment exceeds their level's limit."""
-    return history.spending_level_breach(inputs.distinct_lines(spark, data_dir),
+    return history.spending_level_breach(inputs.distinct_lines(spark, data_dir, "customer_id", "amount"),
                                          inputs.customers(spark, data_dir))
 
 

@@ -31,18 +31,19 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "bank_customers")
 
 
-def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows distinct in (source_file, line_no): verbatim repeats count once.
+def distinct_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Feed rows distinct in (source_file, line_no), with the given columns or all.
 
-    Rows equal in the two key columns are copies, so one row per key is kept;
-    the aggregation runs map-side first, so repeats never cross the network.
+    Rows equal in the two key columns are copies, so ``distinct`` keeps one row per
+    key. It plans as a hash aggregate that drops repeats before the shuffle.
     """
-    return feed(spark, data_dir).dropDuplicates(list(LINE_KEY))
+    rows = feed(spark, data_dir)
+    return (rows.select(*LINE_KEY, *columns) if columns else rows).distinct()
 
 
-def timed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lines with their parsed ``event_time``."""
-    return distinct_lines(spark, data_dir).withColumn("event_time", event_time("timestamp"))
+def timed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Distinct lines with their parsed ``event_time``; ``columns`` must include ``timestamp``."""
+    return distinct_lines(spark, data_dir, *columns).withColumn("event_time", event_time("timestamp"))
 
 
 def silver_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = (),
@@ -52,6 +53,15 @@ def silver_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = (),
     return scoring.silver(tx, customers(spark, data_dir), rules, keep=keep)
 
 
+def reviewed_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows, with their line key, of the distinct lines that analysts reviewed.
+
+    The feed is cut to the reviewed lines before repeats are removed."""
+    reviewed = read_table(spark, data_dir, "case_outcomes").select(*LINE_KEY)
+    tx = feed(spark, data_dir).join(reviewed, list(LINE_KEY), "left_semi").distinct()
+    return scoring.silver(tx, customers(spark, data_dir), keep=LINE_KEY)
+
+
 def gold_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = (),
               rules: RuleConfig = scoring.DEFAULT_RULES) -> DataFrame:
     return scoring.gold(silver_rows(spark, data_dir, keep, rules), rules, keep=keep)

@@ -9,43 +9,42 @@ from pyspark.sql import DataFrame, SparkSession
 from txrisk.operators import identity, model
 from txrisk.plans import inputs
 from txrisk.session import new_run_folder
+from txrisk.sources.saved import recall, remember
 
 SEED = 7
 
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every distinct reviewed line, with its label and split."""
-    silver = inputs.silver_rows(spark, data_dir, keep=inputs.LINE_KEY, lines=True)
+    silver = inputs.reviewed_silver_rows(spark, data_dir)
     features = model.line_features(silver)
     labels = inputs.latest_labels(spark, data_dir).select(*inputs.LINE_KEY, "label")
     return model.with_split(features.join(labels, list(inputs.LINE_KEY)), SEED)
 
 
-def train(spark: SparkSession, data_dir: str, folder: str) -> PipelineModel:
-    """Train on the 'train' split, save the model and the split of each line."""
+def train(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """Train on the 'train' split and save the model and the split of each line for
+    later runs; returns their folder and the labelled lines."""
+    folder = new_run_folder(spark, "classifier")
     labelled = labelled_lines(spark, data_dir).checkpoint()
-    fitted = model.train_classifier(labelled, SEED)
-    fitted.write().save(f"{folder}/model")
+    model.train_classifier(labelled, SEED).write().save(f"{folder}/model")
     labelled.select(*inputs.LINE_KEY, "split").write.parquet(f"{folder}/splits")
-    return fitted
+    remember(spark, "classifier", data_dir, folder)
+    return folder, labelled
 
 
 def train_fraud_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the classifier and report rows and AUC per split."""
-    folder = new_run_folder(spark, "classifier")
-    fitted = train(spark, data_dir, folder)
-    return model.auc_by_split(fitted, labelled_lines(spark, data_dir))
+    folder, labelled = train(spark, data_dir)
+    return model.auc_by_split(PipelineModel.load(f"{folder}/model"), labelled)
 
 
-def score_with_classifier(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:
-    """Fraud probability of every distinct landed line from a saved model
-    (trained first when no model folder is given)."""
-    if model_folder is None:
-        model_folder = new_run_folder(spark, "classifier")
-        train(spark, data_dir, model_folder)
-    fitted = PipelineModel.load(f"{model_folder}/model")
+def score_with_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud probability of every distinct landed line from the model last trained
+    on this data (trained now if there is none)."""
+    folder = recall(spark, "classifier", data_dir) or train(spark, data_dir)[0]
     silver = inputs.silver_rows(spark, data_dir, keep=inputs.LINE_KEY, lines=True)
-    scored = model.fraud_probability(fitted, model.line_features(silver))
+    scored = model.fraud_probability(PipelineModel.load(f"{folder}/model"), model.line_features(silver))
     return scored.select(*inputs.LINE_KEY, "fraud_probability")
 
 

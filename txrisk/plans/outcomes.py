@@ -11,7 +11,7 @@ from txrisk.plans.inputs import LABELS_SQL, SILVER_GOLD_SQL
 
 def scored_reviewed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of distinct reviewed lines with their latest verdict."""
-    silver = inputs.silver_rows(spark, data_dir, keep=inputs.LINE_KEY, lines=True)
+    silver = inputs.reviewed_silver_rows(spark, data_dir)
     return labels.labelled(silver, inputs.latest_labels(spark, data_dir))
 
 

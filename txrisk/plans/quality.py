@@ -30,7 +30,8 @@ FROM (
 
 def duplicate_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids found on more than one landed line."""
-    return feed_checks.duplicate_transaction_ids(inputs.distinct_lines(spark, data_dir))
+    return feed_checks.duplicate_transaction_ids(
+        inputs.distinct_lines(spark, data_dir, "transaction_id", "customer_id"))
 
 
 DUPLICATE_TRANSACTION_IDS_SQL = TIMED_LINES_SQL + """
@@ -67,7 +68,7 @@ WHERE NOT EXISTS (SELECT 1 FROM payment_feed f WHERE f.customer_id = c.customer_
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: how late lines arrive relative to their event time."""
-    return feed_checks.late_arrival_report(inputs.timed_lines(spark, data_dir))
+    return feed_checks.late_arrival_report(inputs.timed_lines(spark, data_dir, "timestamp", "landed_at"))
 
 
 LATE_ARRIVAL_REPORT_SQL = TIMED_LINES_SQL + """
@@ -130,7 +131,7 @@ SELECT customer_id, issue, rows FROM (
 
 def approx_distinct_customers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: lines and an estimate of distinct customers."""
-    return estimates.distinct_customers_daily(inputs.timed_lines(spark, data_dir))
+    return estimates.distinct_customers_daily(inputs.timed_lines(spark, data_dir, "timestamp", "customer_id"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +141,9 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer: estimated median and tail of landing lag in minutes."""
-    return estimates.landing_lag_quantiles(inputs.timed_lines(spark, data_dir))
+    return estimates.landing_lag_quantiles(inputs.timed_lines(spark, data_dir, "timestamp", "landed_at"))
 
 
 def approx_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter customers with their line counts."""
-    return estimates.heavy_hitters(inputs.distinct_lines(spark, data_dir))
+    return estimates.heavy_hitters(inputs.distinct_lines(spark, data_dir, "customer_id"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.config import LayerConfig
+from txrisk.schemas import CUSTOMER_SCHEMA
 from txrisk.sources.storage import path_exists
 
 STREAM_LAYERS = ("bronze", "quarantine", "silver", "gold")
@@ -118,3 +119,9 @@ class Layers:
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE TABLE {name} USING {self.config.table_format} LOCATION '{path}'")
         return self.spark.table(name)
+
+    def load_customer_files(self, path: str) -> DataFrame:
+        """Replace the customer table with the JSON Lines snapshot at ``path``.
+
+        Column types are fixed, keys match by exact name, and other keys are ignored."""
+        return self.load_customers(self.spark.read.schema(CUSTOMER_SCHEMA).json(path))
