@@ -101,24 +101,13 @@ class PieceCodec:
         return re.sub("^ ", "", text) if self.model.add_space else text
 
 
-_codecs: dict[int, PieceCodec] = {}
-
-
-def _codec(data: bytes) -> PieceCodec:
-    """The worker's codec for this model; it lives as long as the worker."""
-    if hash(data) not in _codecs:
-        _codecs.clear()
-        _codecs[hash(data)] = PieceCodec(data)
-    return _codecs[hash(data)]
-
-
 def encode_documents(docs: DataFrame, data: bytes, batch: int = 256) -> DataFrame:
     """doc_id, ids, n_tokens, same_ids (parity with the SentencePiece library) and
     same_text (the ids decode to the text) for each row of ``docs``."""
     shipped = docs.sparkSession.sparkContext.broadcast(data)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shipped.value)
+        codec = PieceCodec(shipped.value)
         for rows in batches:
             for start in range(0, rows.num_rows, batch):
                 part = rows.slice(start, batch)
@@ -140,7 +129,7 @@ def decode_documents(encoded: DataFrame, data: bytes) -> DataFrame:
     shipped = encoded.sparkSession.sparkContext.broadcast(data)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(shipped.value)
+        codec = PieceCodec(shipped.value)
         for rows in batches:
             texts = [codec.decode(np.array(i.as_py() or [], "<i4")) for i in rows["ids"]]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
