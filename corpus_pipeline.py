@@ -8,6 +8,9 @@ all other rows and columns on unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.llm.decontamination import without_leaks
@@ -18,23 +21,43 @@ from txrisk.llm.storage import materialize, select_documents
 from txrisk.llm.toxicity import score_toxicity, train_toxicity
 from txrisk.sources.tables import read_table
 
+# Texts go to the Python workers so many bytes at a time: a batch is held several
+# times over by the executor and its worker.
+BATCH_BYTES = "4m"
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage, with the session set to send texts in batches of ``BATCH_BYTES``."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier trained on the labelled ones does not call toxic."""
     weights = train_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return select_documents(docs, score_toxicity(docs, weights).where("predicted = 1"), keep=False)
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of near-duplicates."""
     return select_documents(docs, near_duplicates(docs).where("not kept"), keep=False)
 
 
+@in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in which no benchmark item occurs."""
     return without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@in_small_batches
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Ids of each document, with both round trips checked."""
     return encode_documents(docs, tokenizer_file("piece_bpe_32k.model"))
