@@ -30,6 +30,9 @@ from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalize
 from txrisk.llm.piece_model import BPE, BYTE, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel, read_model
 from txrisk.llm.pieces import BoundedCache, segments
 
+# Segments that a codec remembers with their ids, about 0.5 kB each while encoding.
+_REMEMBERED = 60_000
+
 
 def _merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     """Every way to join two pieces into a third, best-scored result first."""
@@ -44,7 +47,8 @@ def build_tokenizer(model: PieceModel) -> Tokenizer:
     unknown = next(i for i, (_, _, kind) in enumerate(model.pieces) if kind == UNKNOWN)
     if model.kind == BPE:
         core = models.BPE({text: i for i, (text, _, _) in enumerate(model.pieces)}, _merges(model.pieces),
-                          unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback)
+                          unk_token=model.pieces[unknown][0], fuse_unk=True, byte_fallback=model.byte_fallback,
+                          cache_capacity=0)  # the codec remembers segments itself
     else:
         core = models.Unigram([(text, score) for text, score, _ in model.pieces], unknown, model.byte_fallback)
     tokenizer = Tokenizer(core)
@@ -66,7 +70,7 @@ class PieceCodec:
         self.model = read_model(data)
         self.tokenizer = build_tokenizer(self.model)
         self.judge = SentencePieceProcessor(model_proto=data)
-        self.ids, self.differing = BoundedCache(), set()
+        self.ids, self.differing = BoundedCache(most=_REMEMBERED), set()
         self.bytes = [bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(SPACE, " ").encode() if kind == NORMAL
                       else b"" for text, _, kind in self.model.pieces]
 
@@ -101,7 +105,7 @@ class PieceCodec:
         return re.sub("^ ", "", text) if self.model.add_space else text
 
 
-def encode_documents(docs: DataFrame, data: bytes, batch: int = 256) -> DataFrame:
+def encode_documents(docs: DataFrame, data: bytes, batch: int = 128) -> DataFrame:
     """doc_id, ids, n_tokens, same_ids (parity with the SentencePiece library) and
     same_text (the ids decode to the text) for each row of ``docs``."""
     shipped = docs.sparkSession.sparkContext.broadcast(data)

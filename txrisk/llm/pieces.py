@@ -34,12 +34,12 @@ def segments(text: str | None) -> list[str]:
 class BoundedCache(dict):
     """A dict that starts over from its fixed entries once it holds too many."""
 
-    def __init__(self, fixed: dict | None = None):
+    def __init__(self, fixed: dict | None = None, most: int = MAX_ENTRIES):
         super().__init__(fixed or {})
-        self.fixed = fixed or {}
+        self.fixed, self.most = fixed or {}, most
 
     def make_room(self) -> None:
-        if len(self) > MAX_ENTRIES + len(self.fixed):
+        if len(self) > self.most + len(self.fixed):
             self.clear()
             self.update(self.fixed)
 
