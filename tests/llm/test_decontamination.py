@@ -1,9 +1,10 @@
 import random
+from itertools import combinations
 
 import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
-from txrisk.llm.decontamination import find_leaks, passage_distance, without_leaks
+from txrisk.llm.decontamination import ItemIndex, find_leaks, passage_distance, without_leaks
 
 
 def edits_between(item, passage):
@@ -46,3 +47,14 @@ def test_finds_edited_passages_and_leaves_others(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} >= set(range(len(texts))) - {d for d, _ in want}
     assert find_leaks(docs.limit(0), benchmark).count() == find_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_finds_items_whichever_words_are_replaced():
+    for size, edits in ((8, 1), (10, 2), (15, 3)):
+        item = [f"word{i}".encode() for i in range(size)]
+        index, chosen, missed = ItemIndex([(7, item)], 0.2, 0.99), list(combinations(range(size), edits)), []
+        for places in chosen:
+            passage = [b"before"] * 30 + [b"other" if i in places else word for i, word in enumerate(item)] + [b"after"] * 30
+            if [(i, n) for _, i, n, _, _ in index.find([b" ".join(passage)])] != [(7, edits)]:
+                missed.append(places)
+        assert len(missed) <= 0.01 * len(chosen), (size, missed)

@@ -12,8 +12,9 @@ sampled places of a walk, and the number of repetitions follows from the wanted
 recall. Pairs that agree once are verified by the exact edit distance.
 
 Only windows that can match are embedded: k edits destroy at most 3k of an item's
-runs of three words, so a window must hold as many runs of items as are left.
-This bound loses nothing and leaves few windows of ordinary documents.
+runs of three words, so a window must hold as many runs of items as are left, and
+the first of them begins at most 3k words behind the window's start. These bounds
+lose nothing and leave few windows of ordinary documents.
 
 The items go to the tasks in blocks of at most ``block_words`` words, one pass
 over the documents each. Items with fewer than ``least_words`` words are too
@@ -39,7 +40,7 @@ _PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).tr
     bytes.maketrans(string.ascii_uppercase.encode(), string.ascii_lowercase.encode()))
 _RUN = 3
 _SAMPLED = 3
-_WALKS = 4
+_WALKS = 8
 # Share of places at which embeddings of texts within the edit limit agree, measured low.
 _AGREEMENT = 0.45
 _WINDOWS = 1 << 15
@@ -109,11 +110,11 @@ class ItemIndex:
         shared = np.flatnonzero(self.runs[np.minimum(np.searchsorted(self.runs, codes), len(self.runs) - 1)] == codes)
         before, near = np.r_[-1, shared[:-1]], {}
         for size, limit, own, keys in self.sizes:
-            # A matching window begins at a shared run, or up to ``limit`` edited words
-            # before it, where no other shared run begins.
+            # A matching window begins at a shared run, or so far before it as ``limit``
+            # edits can break all runs, where no other shared run begins.
             held = np.searchsorted(shared, shared + size + limit - _RUN + 1) - np.arange(len(shared))
             full = held >= max(1, size - _RUN + 1 - _RUN * limit)
-            starts = shared[full][:, None] - np.arange(limit + 1)
+            starts = shared[full][:, None] - np.arange(_RUN * limit + 1)
             starts = np.unique(starts[starts > before[full][:, None]])
             padded = np.r_[numbers, np.full(size, -1)] if len(starts) else numbers
             for first in range(0, len(starts), _WINDOWS):
@@ -135,13 +136,15 @@ class ItemIndex:
         for index, starts in self._candidates(numbers).items():
             item, own = self.items[index]
             limit = next(limit for size, limit, _, _ in self.sizes if size == len(own))
-            for start, end in _merged(sorted(starts), len(own) + limit):
+            # The window that agrees may begin up to ``slack`` words before or behind the passage.
+            slack = _RUN * limit
+            for start, end in _merged(sorted(starts), len(own) + limit + slack):
                 # The windows may reach over several texts; each is verified by itself.
                 for text in range(np.searchsorted(ends, start, "right"), np.searchsorted(ends, end - 1, "right") + 1):
                     if text == len(ends):
                         continue
                     low = ends[text - 1] if text else 0
-                    first = max(low, start - limit)
+                    first = max(low, start - slack)
                     edits, last = passage_distance(own, numbers[first:min(end, ends[text])])
                     if edits <= limit:
                         found = (edits, len(own), int(first - low) + last - 1)
