@@ -1,9 +1,11 @@
 import math
+import random
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
+from txrisk.llm import class_model
 from txrisk.llm.class_model import score_texts
 from txrisk.llm.toxicity import score_toxicity, train_toxicity
 
@@ -41,3 +43,20 @@ def test_toxicity_on_held_out_texts(spark):
     assert rows[240].predicted == rows[241].predicted == 0 and len(rows) == len(texts)
     quiet = score_toxicity(docs, train_toxicity(docs, labels.where("toxic = 0"))).agg(F.max("predicted")).first()[0]
     assert quiet == 0 and score_toxicity(docs.limit(0), {b"": 0.0}).count() == 0
+
+
+def test_words_that_are_rare_in_the_corpus_are_clustered_by_their_contexts(spark, monkeypatch):
+    # Made-up sentences: two kinds of words in turn, all with the same ending, each far below a thousandth of all words.
+    rng = random.Random(4)
+    kinds = [[f"{kind}{i}xx" for i in range(1500)] for kind in "ab"]
+    texts = [" ".join(rng.choice(kinds[i % 2]) for i in range(100)) for _ in range(400)]
+    docs = documents(spark, texts).select(F.col("text").cast("binary"))
+    lexicon, found = class_model.build_lexicon(docs, 5), []
+    for block in (1 << 20, 500):
+        monkeypatch.setattr(class_model, "_BLOCK", block)
+        blocks = class_model.Blocks.of(lexicon)
+        contexts = class_model.unit_contexts(docs, lexicon, blocks)
+        found.append(class_model.exchange_classes(contexts, lexicon, blocks, 3, 12))
+    assert (found[0] == found[1]).all()
+    a, b = (Counter(found[0][lexicon.read([w.encode() for w in kind])[1]].tolist()).most_common(1)[0] for kind in kinds)
+    assert lexicon.size > 2900 and a[0] != b[0] and min(a[1], b[1]) > 1400

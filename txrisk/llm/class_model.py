@@ -2,15 +2,18 @@
 
 A text's probability is the product, over its words and its end, of the chance
 that the word's class follows the class before it and the chance of the word
-within its class. Every word has a class: words that hold ``unit_share`` of all
-words are clustered by themselves, rarer ones by their last two bytes (256
-families). Exchange clustering moves half of these units per round to the class
-that raises the likelihood most, given the counts between classes.
-
-All counts cover all training texts. Words that hold ``common_share`` of all
-words go to every task with their exact counts: at most 2 / ``common_share`` of
-them, whatever the corpus. All other words are counted by one shuffle, in which
-no word can be hot, and the same shuffle adds up what they give to each text.
+within its class. Every training word that occurs ``least_count`` times is
+clustered by itself; the contexts of rarer ones say too little, so they are
+clustered in 256 families by their last two bytes. Exchange clustering moves half
+of these units per round to the class that raises the likelihood most, given the
+counts between classes.
+
+All counts cover all training texts. The clustered words go to every task, with 16
+bytes each, so their number is limited by a task's memory. Their neighbours are
+stored in blocks of about ``_BLOCK`` words, ordered by unit; a unit with more
+neighbours has several blocks, whose results are added up. Rarer words are counted
+by one shuffle, in which no word can be hot, and the same shuffle adds up what they
+give to each text.
 
 Words are runs of bytes other than white space, A-Z in lower case; each text's
 end counts as one more. Rows: NULL texts are empty ones. Rows that share an id,
@@ -23,7 +26,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
 from zlib import crc32
 
@@ -31,148 +33,211 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from txrisk.llm.pieces import frequent_items
 from txrisk.llm.storage import materialize
-from txrisk.llm.words import words_of
+from txrisk.llm.words import hash_words, words_of
 
 UNSEEN = 0.1
 _FAMILIES = 256
 _SMOOTHING = 20
-_SLICES = 12
-_MOST_CODES = 1 << 22
+_MOST_WORDS = 1 << 18
+_MOST_CODES = 1 << 21
+_BLOCK = 1 << 20
+_SIDES = [f"{name}_{side}" for side in ("after", "before") for name in ("unit", "other", "n")]
 
 
 class Lexicon(NamedTuple):
-    """Common words with their places, and the clustering unit of each place.
-    Unit 0 is the end of a text, 1 to 256 are families, the rest frequent words."""
-    places: dict[bytes, int]
-    units: np.ndarray
+    """Sorted hashes of the words clustered by themselves, and their training counts.
+    Unit 0 is the end of a text, 1 to 256 are families, the rest these words."""
+    hashes: np.ndarray
+    counts: np.ndarray
 
     @property
     def size(self) -> int:
-        return int(self.units.max(initial=_FAMILIES)) + 1
+        return len(self.hashes) + _FAMILIES + 1
 
     def read(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Place (-1: not common) and unit of each word."""
-        places = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
-        units = self.units[places] if len(self.units) else np.zeros(len(words), np.int64)
-        rare = np.flatnonzero(places < 0)
+        """Hash and unit of each word."""
+        hashes = hash_words(words)
+        places = np.searchsorted(self.hashes, hashes)
+        units = places + _FAMILIES + 1
+        known = self.hashes.take(places, mode="clip") == hashes if len(self.hashes) else np.zeros(len(words), bool)
+        rare = np.flatnonzero(~known)
         units[rare] = [family_of(words[i]) for i in rare.tolist()]
-        return places, units
+        return hashes, units
 
 
 def family_of(word: bytes) -> int:
     return 1 + crc32(word[-2:]) % _FAMILIES
 
 
-def build_lexicon(texts: DataFrame, common_share: float, unit_share: float) -> Lexicon:
-    common, total = frequent_items(texts, words_of, common_share)
-    rows = sorted((bytes(r.item), r.n) for r in common.collect())
-    places, units, next_unit = {}, [], _FAMILIES + 1
-    for word, n in rows:
-        places[word] = len(places)
-        own = n >= unit_share * total
-        units.append(next_unit if own else family_of(word))
-        next_unit += own
-    return Lexicon(places, np.array(units, np.int64))
-
-
-def count_training(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """a, b, n: how often unit b follows unit a; rows with a = -1 count common word b."""
+def build_lexicon(texts: DataFrame, least_count: int) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            codes, where = np.unique(np.concatenate([c for c, _ in held]), return_inverse=True)
-            return codes, np.bincount(where, np.concatenate([n for _, n in held])).astype(np.int64)
+        def report() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(hash_words(list(counts)).view(np.int64)),
+                                               pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
-        width, seen, held, size = lexicon.size, np.zeros(len(lexicon.units), np.int64), [], 0
+        counts = Counter()
         for batch in batches:
             for text in batch["text"]:
-                places, units = lexicon.read(words_of(text.as_py()))
-                seen += np.bincount(places[places >= 0], minlength=len(seen))
-                held.append((np.r_[0, units] * width + np.r_[units, 0], np.ones(len(units) + 1, np.int64)))
+                counts.update(words_of(text.as_py()))
+                if len(counts) > _MOST_WORDS:
+                    yield report()
+                    counts.clear()
+        yield report()
+
+    words = (texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+             .where(F.col("n") >= least_count).toArrow())
+    hashes = words["word"].to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    return Lexicon(hashes[order], words["n"].to_numpy()[order])
+
+
+class Blocks(NamedTuple):
+    """Where the neighbours of each unit are stored: in ``parts`` blocks from ``first`` on."""
+    first: np.ndarray
+    parts: np.ndarray
+    count: int
+
+    @classmethod
+    def of(cls, lexicon: Lexicon) -> Blocks:
+        counts, fixed = lexicon.counts, np.arange(_FAMILIES + 1)
+        count = int(counts.sum()) // _BLOCK + 1
+        return cls(np.r_[fixed * count // len(fixed), (np.cumsum(counts) - counts) // _BLOCK],
+                   np.r_[np.full(len(fixed), 1 + count // 64), 1 + counts // _BLOCK], count)
+
+
+def unit_contexts(texts: DataFrame, lexicon: Lexicon, blocks: Blocks) -> DataFrame:
+    """Blocks of the units' neighbours: which unit followed (preceded) which one how often.
+    Units with even numbers are in blocks with even numbers."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def report() -> Iterator[pa.RecordBatch]:
+            codes = np.concatenate(held)
+            held.clear()
+            codes.sort()
+            starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
+            codes, n = codes[starts], np.diff(np.r_[starts, len(codes)]).astype(np.int32)
+            pair = (codes // lexicon.size).astype(np.int32), (codes % lexicon.size).astype(np.int32)
+            for side, (unit, other) in enumerate((pair, pair[::-1])):
+                block = (blocks.first[unit] + other % blocks.parts[unit]) % blocks.count * 2 + unit % 2
+                order = np.argsort(block, kind="stable")
+                block, columns = block[order], [c[order].astype(np.int32) for c in (unit, other, n)]
+                cuts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(block[cuts[:-1]], pa.int64()), pa.array(np.full(len(cuts) - 1, side), pa.int32()),
+                     *(pa.array([c[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for c in columns)],
+                    ["block", "side", "unit", "other", "n"])
+
+        held, size = [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                units = lexicon.read(words_of(text.as_py()))[1]
+                held.append(np.r_[0, units] * lexicon.size + np.r_[units, 0])
                 size += len(units) + 1
                 if size > _MOST_CODES:
-                    held = [summed()]
-                    size = len(held[0][0])
+                    yield from report()
+                    size = 0
         if held:
-            codes, n = summed()
-            used = np.flatnonzero(seen)
-            yield pa.RecordBatch.from_arrays([pa.array(np.r_[codes // width, np.full(len(used), -1)]),
-                                              pa.array(np.r_[codes % width, used]), pa.array(np.r_[n, seen[used]])],
-                                             ["a", "b", "n"])
+            yield from report()
+
+    def join(part: pa.Table) -> pa.Table:
+        side = part["side"].to_numpy()
+        joined = [b"".join(part[c].take(pa.array(np.flatnonzero(side == s))).to_pylist())
+                  for s in (0, 1) for c in ("unit", "other", "n")]
+        return pa.table([part["block"][:1], *(pa.array([x], pa.binary()) for x in joined)], ["block", *_SIDES])
+
+    rows = texts.select("text").mapInArrow(count, "block long, side int, unit binary, other binary, n binary")
+    return materialize(rows.groupBy("block").applyInArrow(
+        join, ", ".join(["block long", *(f"{c} binary" for c in _SIDES)])), "unit-contexts")
+
 
-    return materialize(texts.select("text").mapInArrow(count, "a long, b long, n long")
-                       .groupBy("a", "b").agg(F.sum("n").alias("n")), "unit-pairs")
+def _numbers(batch: pa.RecordBatch, row: int, columns: list[str]) -> list[np.ndarray]:
+    return [np.frombuffer(batch[c][row].as_buffer(), np.int32) for c in columns]
 
 
-def class_pairs(pairs: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
+def class_pairs(contexts: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
     """How often each class follows each other one."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(count * count)
         for batch in batches:
-            a, b, n = (c.to_numpy() for c in batch.columns)
-            sums += np.bincount(classes[a] * count + classes[b], n, count * count)
+            for row in range(batch.num_rows):
+                unit, other, n = _numbers(batch, row, _SIDES[:3])
+                sums += np.bincount(classes[unit] * count + classes[other], n, count * count)
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["pair", "n"])
 
     table = np.zeros(count * count)
-    for pair, n in pairs.mapInArrow(add, "pair long, n double").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in contexts.select(_SIDES[:3]).mapInArrow(add, "pair long, n double").groupBy("pair").agg(F.sum("n")).collect():
         table[pair] = n
     return table.reshape(count, count)
 
 
-def _best_class(classes: np.ndarray, tie: np.ndarray):
-    """The function that gives each unit of a slice the class that fits its neighbours best."""
-    def choose(part: pa.Table) -> pa.Table:
-        unit, side, other, n = (part[c].to_numpy() for c in ("unit", "side", "other", "n"))
-        names, row = np.unique(unit, return_inverse=True)
-        gain = np.zeros((len(names), len(tie)))
-        for way, ties in ((0, tie), (1, tie.T)):
-            near = np.zeros((len(names), len(tie)))
-            np.add.at(near, (row[side == way], classes[other[side == way]]), n[side == way])
-            gain += near @ ties.T
-        gain[:, 0] = -np.inf
-        return pa.table({"unit": names, "class": gain.argmax(1)})
-
-    return choose
-
-
-def exchange_classes(pairs: DataFrame, units: int, count: int, rounds: int) -> np.ndarray:
-    """Class of each unit; class 0 holds the text end alone."""
-    classes = np.r_[0, 1 + np.arange(units - 1) % (count - 1)]
-    sides = materialize(pairs.select(F.col("a").alias("unit"), F.lit(0).alias("side"), F.col("b").alias("other"), "n")
-                        .unionByName(pairs.select(F.col("b").alias("unit"), F.lit(1).alias("side"),
-                                                  F.col("a").alias("other"), "n")), "unit-contexts")
+def class_gains(unit: list[np.ndarray], near: list[np.ndarray], n: list[np.ndarray],
+                tie: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The units of a block, and how well each class fits the classes after and before them."""
+    words = [u[u > _FAMILIES] for u in unit]
+    low = min((int(w.min()) for w in words if len(w)), default=_FAMILIES + 1) - _FAMILIES - 1
+    rows = [np.where(u > _FAMILIES, u - low, u).astype(np.int64) for u in unit]
+    size = 1 + max(int(r.max(initial=0)) for r in rows)
+    met, gain = np.zeros(size, bool), np.zeros((size, len(tie)))
+    for row, other, times, ties in zip(rows, near, n, (tie.T, tie)):
+        met[row] = True
+        gain += np.bincount(row * len(tie) + other, times, size * len(tie)).reshape(size, -1) @ ties
+    names = np.flatnonzero(met)
+    return np.where(names > _FAMILIES, names + low, names), gain[names]
+
+
+def exchange_classes(contexts: DataFrame, lexicon: Lexicon, blocks: Blocks, count: int, rounds: int) -> np.ndarray:
+    """Class of each unit; class 0 holds the text end alone. At first, the most frequent words are in different classes."""
+    ranked = np.r_[np.argsort(-lexicon.counts, kind="stable") + _FAMILIES + 1, np.arange(1, _FAMILIES + 1)]
+    classes = np.zeros(lexicon.size, np.int32)
+    classes[ranked] = 1 + np.arange(len(ranked)) % (count - 1)
+    split = np.flatnonzero(blocks.parts > 1)
     for turn in range(rounds):
-        between = class_pairs(pairs, classes, count) + 0.5
+        between = class_pairs(contexts, classes, count) + 0.5
         # How much likelier each class follows each other one than by chance.
         tie = np.log(between * between.sum() / np.outer(between.sum(1), between.sum(0)))
 
-        moving = sides.where(F.pmod(F.xxhash64("unit"), F.lit(2)) == turn % 2).where("unit > 0")
-        chosen = moving.groupBy(F.pmod("unit", F.lit(_SLICES))).applyInArrow(
-            _best_class(classes, tie), "unit long, class long").collect()
-        classes = classes.copy()
-        for unit, best in chosen:
-            classes[unit] = best
+        def choose(batches: Iterator[pa.RecordBatch], classes=classes, tie=tie) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    sides = _numbers(batch, row, _SIDES)
+                    units, gain = class_gains(sides[::3], [classes[o] for o in sides[1::3]], sides[2::3], tie)
+                    gain[:, 0] = -np.inf
+                    parted = np.isin(units, split)
+                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (
+                        units[~parted], gain[~parted].argmax(1), units[parted], gain[parted])], ["unit", "class", "parted", "gain"])
+
+        classes, gains = classes.copy(), {}
+        for row in contexts.where(F.col("block") % 2 == turn % 2).select(_SIDES).mapInArrow(
+                choose, "unit binary, class binary, parted binary, gain binary").collect():
+            classes[np.frombuffer(row["unit"], np.int64)] = np.frombuffer(row["class"], np.int64)
+            for unit, gain in zip(np.frombuffer(row["parted"], np.int64).tolist(), np.frombuffer(row["gain"]).reshape(-1, count)):
+                gains[unit] = gains.get(unit, 0) + gain
+        for unit, gain in gains.items():
+            classes[unit] = gain.argmax()
+        classes[0] = 0
     return classes
 
 
 def rare_word_sums(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Over the words that are not common: per document the sum of log10(count + 0.1)
+    """Over the words too rare for the lexicon: per document the sum of log10(count + 0.1)
     and the known words, per family (doc rows have none) the distinct training words."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                met = [Counter(w for w in words_of(t.as_py()) if w not in lexicon.places) for t in part["text"]]
-                docs_of = np.repeat(np.arange(len(met)), [len(m) for m in met])
-                yield pa.RecordBatch.from_arrays([
-                    part["doc_id"].take(pa.array(docs_of)), part["training"].take(pa.array(docs_of)),
-                    pa.array(np.array([xxh3_64_intdigest(w) for m in met for w in m], np.uint64).astype(np.int64)),
-                    pa.array([family_of(w) for m in met for w in m], pa.int32()),
-                    pa.array([n for m in met for n in m.values()], pa.int32())], ["doc_id", "training", "word", "family", "n"])
+                met = []
+                for text in part["text"]:
+                    hashes, units = lexicon.read(words_of(text.as_py()))
+                    rare = units <= _FAMILIES
+                    words, first, n = np.unique(hashes[rare], return_index=True, return_counts=True)
+                    met.append((words.view(np.int64), units[rare][first], n))
+                docs_of = pa.array(np.repeat(np.arange(len(met)), [len(m[0]) for m in met]))
+                words, families, n = map(np.concatenate, zip(*met))
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"].take(docs_of), part["training"].take(docs_of), pa.array(words),
+                     pa.array(families, pa.int32()), pa.array(n, pa.int32())], ["doc_id", "training", "word", "family", "n"])
 
     rows = docs.mapInArrow(cut, "doc_id long, training boolean, word long, family int, n int")
     same = Window.partitionBy("word")
@@ -186,38 +251,35 @@ def rare_word_sums(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def score_texts(docs: DataFrame, training: Column, classes: int = 48, rounds: int = 8,
-                common_share: float = 1e-5, unit_share: float = 5e-4) -> DataFrame:
+                least_count: int = 5) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score (unigram model) and score
     (class model), both log10 probabilities, learning from rows where ``training`` holds."""
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"),
                        F.coalesce(training, F.lit(False)).alias("training"))
-    lexicon = build_lexicon(docs.where("training"), common_share, unit_share)
-    counts = count_training(docs.where("training"), lexicon)
-    seen = np.zeros(len(lexicon.units), np.int64)
-    for place, n in counts.where("a < 0").select("b", "n").collect():
-        seen[place] = n
-    pairs = counts.where("a >= 0")
-    class_of = exchange_classes(pairs, lexicon.size, classes, rounds)
+    lexicon = build_lexicon(docs.where("training"), least_count)
+    blocks = Blocks.of(lexicon)
+    contexts = unit_contexts(docs.where("training"), lexicon, blocks)
+    class_of = exchange_classes(contexts, lexicon, blocks, classes, rounds)
     rare = rare_word_sums(docs, lexicon)
 
-    between = class_pairs(pairs, class_of, classes)
+    between = class_pairs(contexts, class_of, classes)
     held, ends = between.sum(0), between[:, 0].sum()
-    distinct = np.bincount(class_of[lexicon.units[seen > 0]], minlength=classes).astype(float)
+    distinct = np.bincount(class_of[_FAMILIES + 1:], minlength=classes).astype(float)
     distinct[0] += ends > 0
     for family, words in rare.where("by_document = 0").select("family", "distinct").collect():
         distinct[class_of[family]] += round(words or 0)
     total, share = held.sum(), (held + 1) / (held.sum() + classes)
     follow = np.log10((between + _SMOOTHING * share) / (between.sum(1, keepdims=True) + _SMOOTHING))
     step = follow - np.log10(held + UNSEEN * (distinct + 1))
-    known_sum = np.log10(seen + UNSEEN)
+    known_sum = np.log10(lexicon.counts + UNSEEN)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                places, units = lexicon.read(words_of(text.as_py()))
-                path, common = np.r_[0, class_of[units], 0], places[places >= 0]
-                rows.append((len(units) + 1, int((seen[common] > 0).sum()) + int(ends > 0),
+                units = lexicon.read(words_of(text.as_py()))[1]
+                path, common = np.r_[0, class_of[units], 0], units[units > _FAMILIES] - _FAMILIES - 1
+                rows.append((len(units) + 1, len(common) + int(ends > 0),
                              float(known_sum[common].sum() + np.log10(ends + UNSEEN)), float(step[path[:-1], path[1:]].sum())))
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, t) for c, t in zip(
