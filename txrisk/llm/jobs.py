@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from txrisk.llm.class_model import score_texts
 from txrisk.llm.decontamination import find_leaks
+from txrisk.llm.divergence import source_divergence
+from txrisk.llm.manifest import build_manifest, proof_digest
 from txrisk.llm.near_duplicates import near_duplicates
 from txrisk.llm.piece_codec import encode_documents
 from txrisk.llm.sharding import shard_by_size
+from txrisk.llm.similarity_join import join_similar
 from txrisk.llm.token_counts import token_counts
 from txrisk.llm.token_files import token_file_index
 from txrisk.llm.toxicity import score_toxicity, train_toxicity
@@ -87,3 +90,23 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     return score_texts(read_table(spark, data_dir, "documents"), ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_vocabulary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far does the vocabulary of each source lie from the others, and which terms set it apart?"""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def similar_document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are joined by links of at least 80% common five-word sequences?"""
+    return join_similar(read_table(spark, data_dir, "documents"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does the manifest of all documents show which texts changed on their way?
+
+    Every fifth document, by its id, is checked with its text in lower case."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.when(fold("doc_id", 5) == 0, F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    return build_manifest(read_table(spark, data_dir, "documents"), delivered=changed).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", "verified")
