@@ -24,7 +24,7 @@ empty table gives an empty result. Extra columns are ignored.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,46 +36,58 @@ from xxhash import xxh3_64_intdigest
 
 from txrisk.llm.bitmaps import build_bitmap, in_bitmap
 from txrisk.llm.storage import materialize
+from txrisk.llm.words import distinct
 
 PREFIX_BYTES = (4, 8, 16)
-SHARE_UNIT = 1_000_000_000
 _LETTERS = bytes(b + 32 if 0x41 <= b <= 0x5A else b if 0x61 <= b <= 0x7A or b > 0x7F else 0x20 for b in range(256))
-_MOST_COUNTS = 1 << 19
 _MATRIX = 1 << 20
 
 
-def terms_of(text: bytes) -> list[bytes]:
-    return text.translate(_LETTERS).split()
+def document_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct terms of some texts, and for each occurrence its text and its term."""
+    cut = pc.ascii_split_whitespace(pa.array([t.as_py().translate(_LETTERS).strip() for t in texts], pa.binary()).cast(pa.string()))
+    coded = cut.flatten().dictionary_encode()
+    text, term = np.repeat(np.arange(len(cut)), pc.list_value_length(cut).to_numpy()), coded.indices.to_numpy()
+    blank = pc.index(coded.dictionary, "").as_py()
+    filled = term != blank
+    return coded.dictionary, text[filled], term[filled]
 
 
-def _hashes(lang: str, terms: list[bytes], size: int) -> np.ndarray:
-    """Hash of each term's prefix of ``size`` bytes; a shorter term includes its end."""
-    seed = xxh3_64_intdigest(lang.encode())
-    return np.fromiter((xxh3_64_intdigest((t + b" ")[:size], seed) for t in terms), np.uint64, len(terms))
+def hash_prefixes(terms: pa.Array, size: int) -> np.ndarray:
+    """Hash of the first ``size`` bytes of each term; a shorter term includes its end."""
+    terms = pa.concat_arrays([terms.cast(pa.binary())])
+    places = np.frombuffer(terms.buffers()[1], np.int32)[:len(terms) + 1].astype(np.int64)
+    data = np.r_[np.frombuffer(terms.buffers()[2] or b"", np.uint8), np.uint8(0)]
+    hashes, ends = np.full(len(terms), 0xCBF29CE484222325, np.uint64), places[1:]
+    for step in range(size):
+        at = places[:-1] + step
+        byte = data[np.minimum(at, ends)]
+        byte[at == ends] = 0x20
+        byte[at > ends] = 0
+        hashes = (hashes ^ byte) * np.uint64(0x9E3779B97F4A7C15)
+        hashes ^= hashes >> np.uint64(32)
+    return hashes
 
 
-def _known(bitmap: np.ndarray | None, lang: str, terms: list[bytes], size: int) -> np.ndarray:
-    return np.ones(len(terms), bool) if bitmap is None else in_bitmap(bitmap, _hashes(lang, terms, size))
+def _seeds(langs: pa.Array) -> np.ndarray:
+    return np.array([xxh3_64_intdigest(lang.encode()) for lang in langs.to_pylist()], np.uint64)
 
 
 def refine_prefixes(docs: DataFrame, size: int, above: np.ndarray | None, above_size: int, least_docs: int) -> np.ndarray:
     """Bitmap of the prefixes of ``size`` bytes that are in enough documents of a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> Iterator[pa.RecordBatch]:
-            for lang, held in met.items():
-                prefixes, n = list(held), np.fromiter(held.values(), np.int64, len(held))
-                known = _known(above, lang, prefixes, above_size)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_hashes(lang, prefixes, size)[known].view(np.int64)), pa.array(n[known])], ["prefix", "docs"])
-            met.clear()
-
-        met = defaultdict(Counter)
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                met[lang].update({t[:size] for t in set(terms_of(text.as_py()))})
-            if sum(map(len, met.values())) > _MOST_COUNTS:
-                yield from report()
-        yield from report()
+            terms, text, term = document_terms(batch["text"])
+            langs, hashes = batch["lang"].dictionary_encode(), hash_prefixes(terms, size)
+            prefixes, first, prefix_of = np.unique(hashes, return_index=True, return_inverse=True)
+            width = len(prefixes) + 1
+            text, prefix = np.divmod(distinct(text * width + prefix_of[term]), width)
+            found, n = np.unique(langs.indices.to_numpy()[text] * np.int64(width) + prefix, return_counts=True)
+            seeds, prefix = _seeds(langs.dictionary)[found // width], found % width
+            if above is not None:
+                known = in_bitmap(above, hash_prefixes(terms, above_size)[first[prefix]] ^ seeds)
+                seeds, prefix, n = seeds[known], prefix[known], n[known]
+            yield pa.RecordBatch.from_arrays([pa.array((prefixes[prefix] ^ seeds).view(np.int64)), pa.array(n)], ["prefix", "docs"])
 
     found = (docs.select("lang", "text").mapInArrow(count, "prefix long, docs long").groupBy("prefix")
              .agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_docs))
@@ -89,27 +101,22 @@ def kept_terms(docs: DataFrame, least_docs: int, prefix_bytes: tuple[int, ...] =
         known, last = refine_prefixes(docs, size, known, last, least_docs), size
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def report() -> Iterator[pa.RecordBatch]:
-            for (lang, source), held in times.items():
-                terms = list(held)
-                kept = np.flatnonzero(_known(known, lang, terms, last)).tolist()
-                terms = [terms[i] for i in kept]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                     pa.array(terms, pa.binary()).cast(pa.string()), pa.array([held[t] for t in terms], pa.int64()),
-                     pa.array([met[lang, source][t] for t in terms], pa.int64())], ["lang", "source", "term", "n", "docs"])
-            times.clear()
-            met.clear()
-
-        times, met = defaultdict(Counter), defaultdict(Counter)
         for batch in batches:
-            for lang, source, text in zip(batch["lang"].to_pylist(), batch["source"].to_pylist(), batch["text"]):
-                terms = terms_of(text.as_py())
-                times[lang, source].update(terms)
-                met[lang, source].update(set(terms))
-            if sum(map(len, times.values())) > _MOST_COUNTS:
-                yield from report()
-        yield from report()
+            terms, text, term = document_terms(batch["text"])
+            langs, sources = batch["lang"].dictionary_encode(), batch["source"].dictionary_encode()
+            width, many = len(terms) + 1, np.int64(len(sources.dictionary) + 1)
+            group = langs.indices.to_numpy() * many + sources.indices.to_numpy()
+            met, times = np.unique(text * width + term, return_counts=True)
+            found, place = np.unique(group[met // width] * width + met % width, return_inverse=True)
+            group, term = np.divmod(found, width)
+            columns = [group // many, group % many, term, np.bincount(place, times, len(found)).astype(np.int64),
+                       np.bincount(place, minlength=len(found))]
+            if known is not None:
+                kept = in_bitmap(known, hash_prefixes(terms, last)[term] ^ _seeds(langs.dictionary)[columns[0]])
+                columns = [c[kept] for c in columns]
+            yield pa.RecordBatch.from_arrays(
+                [values.take(pa.array(c)) for values, c in zip((langs.dictionary, sources.dictionary, terms), columns)]
+                + [pa.array(c) for c in columns[3:]], ["lang", "source", "term", "n", "docs"])
 
     counts = docs.mapInArrow(count, "lang string, source string, term string, n long, docs long")
     return (counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))

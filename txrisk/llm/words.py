@@ -32,9 +32,17 @@ def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     return runs
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; several times as fast as ``np.unique`` on integers."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
     """Sorted distinct shingle hashes; a text of fewer than ``size`` words is one shingle."""
     hashes = hash_words(words_of(text))
     if not len(hashes):
         return hashes
-    return np.unique(hash_runs(hashes, min(size, len(hashes))) + np.uint64(min(size, len(hashes)) % size))
+    return distinct(hash_runs(hashes, min(size, len(hashes))) + np.uint64(min(size, len(hashes)) % size))
