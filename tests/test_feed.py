@@ -3,10 +3,10 @@ import pytest
 from tests.compare import assert_same_rows
 from txrisk.functions.parsing import event_time
 from txrisk.operators.feed_json import bronze_fields, classify_lines
-from txrisk.plans import feed
+from txrisk.plans import feed, streams
 
 CASES = [
-    (feed.quarantine_bad_lines, feed.QUARANTINE_BAD_LINES_SQL),
+    (streams.quarantine_bad_lines, feed.QUARANTINE_BAD_LINES_SQL),
     (feed.schema_drift_report, feed.SCHEMA_DRIFT_REPORT_SQL),
     (feed.infer_feed_schema, feed.INFER_FEED_SCHEMA_SQL),
     (feed.ingestion_reconciliation, feed.INGESTION_RECONCILIATION_SQL),

@@ -49,6 +49,7 @@ class LayerConfig:
     silver_db: str = "silver"
     gold_db: str = "gold"
     customers_table: str = "bank_customers"
+    landed_table: str = "landed_lines"
     bronze_table: str = "transactions"
     quarantine_table: str = "quarantine"
     silver_table: str = "transactions_core"
@@ -60,6 +61,7 @@ class LayerConfig:
     def qualified(self, layer: str) -> str:
         db, table = {
             "customers": (self.bronze_db, self.customers_table),
+            "landed": (self.bronze_db, self.landed_table),
             "bronze": (self.bronze_db, self.bronze_table),
             "quarantine": (self.bronze_db, self.quarantine_table),
             "silver": (self.silver_db, self.silver_table),

@@ -19,7 +19,7 @@ from txrisk.schemas import FEED_FIELDS, GOLD_COLUMNS, SILVER_COLUMNS
 from txrisk.session import new_run_folder
 from txrisk.sources.tables import table_path
 from txrisk.streaming import aggregates, medallion, stateful
-from txrisk.streaming.layers import Layers
+from txrisk.streaming.layers import STREAM_LAYERS, Layers
 
 
 def layers_for_run(spark: SparkSession, purpose: str) -> Layers:
@@ -49,12 +49,16 @@ def init_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the layer namespaces and checkpoint storage; list what exists."""
     layers = layers_for_run(spark, "init")
     layers.load_customers(inputs.customers(spark, data_dir))
-    rows = [(layer, layers.table(layer), layers.checkpoint(layer))
-            for layer in ("bronze", "quarantine", "silver", "gold")]
-    made = spark.createDataFrame(rows, "layer string, table_name string, checkpoint string")
-    namespaces = {r[0] for r in spark.sql("SHOW DATABASES").collect()}
-    return made.withColumn("namespace_exists",
-                           F.split("table_name", r"\.")[0].isin(*namespaces))
+    rows = [(layer, layers.table(layer), layers.checkpoint(layer), spark.catalog.databaseExists(layers.table(layer).split(".")[0]))
+            for layer in STREAM_LAYERS]
+    return spark.createDataFrame(rows, "layer string, table_name string, checkpoint string, namespace_exists boolean")
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw lines; return the quarantine table, which has one row per problem of a line."""
+    layers = layers_for_run(spark, "quarantine")
+    medallion.land(layers, stream_table(spark, data_dir, "feed_lines"))
+    return spark.table(layers.table("quarantine"))
 
 
 def load_customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,15 @@ BRONZE_SCHEMA = T.StructType(
        T.StructField("landed_at", T.TimestampNTZType())]
 )
 
+# Landed lines: a bronze row for each complete JSON object, with its other keys as text,
+# and a row for each problem of a line, with the reason and the line's exact text.
+LANDED_SCHEMA = T.StructType(
+    BRONZE_SCHEMA.fields
+    + [T.StructField("other_fields", T.MapType(T.StringType(), T.StringType())),
+       T.StructField("reason", T.StringType()),
+       T.StructField("line", T.StringType())]
+)
+
 CUSTOMER_FIELDS = (
     "customer_id", "firstname", "lastname", "address", "city", "country",
     "phone_number", "email_address", "birthdate", "spending_level",

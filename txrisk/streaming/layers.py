@@ -9,6 +9,11 @@ no file is ever deleted. Table and checkpoint always move together, which
 rules out the silent row loss of a fresh checkpoint on an old sink table;
 ``guard`` refuses to start when only one of the two exists.
 
+The bronze and quarantine tables are views of one table of landed lines, so both
+show the same committed runs. Keys beyond the nine transaction fields are stored
+with each line. When a run brings a key for the first time, a log next to the
+checkpoint names its column, and the bronze view shows it, empty for earlier rows.
+
 The customer table is replaced whole on each load: the snapshot is written
 to a new version folder and the table is pointed at it.
 """
@@ -21,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.config import LayerConfig
-from txrisk.schemas import CUSTOMER_SCHEMA
+from txrisk.schemas import BRONZE_SCHEMA, CUSTOMER_SCHEMA
 from txrisk.sources.storage import path_exists
 
-STREAM_LAYERS = ("bronze", "quarantine", "silver", "gold")
+STREAM_LAYERS = ("landed", "silver", "gold")
 
 
 class Layers:
@@ -52,8 +57,8 @@ class Layers:
         return f"{self.root}/{layer}/gen={self.generation(layer)}/checkpoint"
 
     def schema_dir(self) -> str:
-        """Where the inferred feed schema is kept; it follows the bronze generation."""
-        return f"{self.root}/bronze/gen={self.generation('bronze')}/schema"
+        """Where the columns that the feed's other keys gave are kept; it follows the landed lines."""
+        return f"{self.root}/landed/gen={self.generation('landed')}/schema"
 
     # -- lifecycle -------------------------------------------------------
     def init(self) -> "Layers":
@@ -106,9 +111,56 @@ class Layers:
         rows = [(layer, self.generation(layer) + 1) for layer in layers]
         (self.spark.createDataFrame(rows, "layer string, generation int")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_generations"))
+        if "landed" in layers:
+            for view in ("bronze", "quarantine"):
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.table(view)}")
         for layer in layers:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.table(layer)}")
 
+    # -- bronze columns --------------------------------------------------
+    def feed_columns(self) -> dict[str, str]:
+        """Column name of each JSON key beyond the nine fields, in order of appearance."""
+        if not path_exists(self.spark, self.schema_dir()):
+            return {}
+        log = self.spark.read.parquet(self.schema_dir()).where("key is not null")
+        return {r.key: r.column_name for r in log.orderBy("version", "key").collect()}
+
+    def grow_bronze(self) -> None:
+        """Add a bronze column for every JSON key that has landed since the last call."""
+        known, landed, since, version = self.feed_columns(), self.spark.table(self.table("landed")), "", 0
+        if path_exists(self.spark, self.schema_dir()):
+            since, version = self.spark.read.parquet(self.schema_dir()).agg(F.max("seen_until"), F.max("version")).first()
+        new = landed.where(F.col("reason").isNull() & (F.col("ingestion_timestamp") >= since))
+        until = new.agg(F.max("ingestion_timestamp")).first()[0] or since
+        keys = new.select(F.explode(F.map_keys("other_fields")).alias("key")).distinct().where(~F.col("key").isin(*known))
+        taken = {name.lower() for name in (*BRONZE_SCHEMA.names, *known.values())}
+        rows = [(version + 1, None, None, until)]
+        for key in sorted(r.key for r in keys.collect()):
+            name, tries = key, 1
+            while name.lower() in taken or not name:  # column names ignore case, JSON keys don't
+                tries += 1
+                name = f"{key}_{tries}"
+            taken.add(name.lower())
+            rows.append((version + 1, key, name, until))
+        (self.spark.createDataFrame(rows, "version int, key string, column_name string, seen_until string")
+         .coalesce(1).write.mode("append").parquet(self.schema_dir()))
+
+    def register_bronze(self) -> None:
+        """Make the bronze and quarantine views show the landed lines with their current columns."""
+        def text(key: str) -> str:
+            return "'" + key.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+        def name(column: str) -> str:
+            return "`" + column.replace("`", "``") + "`"
+
+        own = [name(c) for c in BRONZE_SCHEMA.names]
+        grown = [f"other_fields[{text(key)}] AS {name(column)}" for key, column in self.feed_columns().items()]
+        landed = self.table("landed")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table('bronze')} AS "
+                       f"SELECT {', '.join(own + grown)} FROM {landed} WHERE reason IS NULL")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table('quarantine')} AS "
+                       f"SELECT source_file, line_no, reason, landed_at, line FROM {landed} WHERE reason IS NOT NULL")
+
     # -- customer snapshot ----------------------------------------------
     def load_customers(self, snapshot: DataFrame) -> DataFrame:
         """Replace the whole customer table with ``snapshot``."""
