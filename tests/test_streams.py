@@ -1,9 +1,9 @@
+import time
+
 import pytest
 
 from tests.compare import assert_same_rows
 from txrisk.plans import accounts, inputs, streams
-from txrisk.schemas import FEED_FIELDS
-from txrisk.streaming.stateful import drop_resent_copies
 
 CASES = [
     (streams.enrich_and_flag_stream, inputs.SILVER_SQL),
@@ -33,13 +33,23 @@ def test_streams_read_part_files_in_any_order(spark, small_dir, scratch):
     assert_same_rows(streams.customer_spend_daily_stream(spark, scratch), streams.CUSTOMER_SPEND_DAILY_STREAM_SQL, small_dir)
 
 
-def test_resent_copies_never_cost_an_unseen_row(spark, small_dir, scratch):
-    """Files that land days apart and are taken up newest first keep every distinct row."""
-    feed = spark.read.parquet(f"{small_dir}/payment_feed.parquet")
-    feed.repartitionByRange(3, feed["landed_at"].desc()).write.parquet(f"{scratch}/payment_feed.parquet")
-    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/payment_feed.parquet")
-    query = (drop_resent_copies(stream).writeStream.trigger(availableNow=True)
-             .option("checkpointLocation", f"{scratch}/checkpoint").start(f"{scratch}/out", format="parquet"))
-    query.awaitTermination()
-    fields = feed.select(*FEED_FIELDS).distinct()
-    assert spark.read.parquet(f"{scratch}/out").select(*FEED_FIELDS).distinct().count() == fields.count()
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_resent_copies_in_any_order(spark, request, folder, scratch):
+    """Files taken up newest first, one at a time, leave the same rows as in landing order."""
+    data_dir = request.getfixturevalue(folder)
+    lines = spark.read.parquet(f"{data_dir}/feed_lines.parquet")
+    lines.repartitionByRange(3, lines["landed_at"].desc()).write.parquet(f"{scratch}/feed_lines.parquet")
+    got = streams.dedupe_feed_stream(spark, scratch, max_files_per_trigger=1)
+    assert_same_rows(got, streams.DEDUPE_FEED_STREAM_SQL, data_dir)
+
+
+def test_late_first_copy_withdraws_a_later_one(spark, scratch):
+    """Made-up copies landing at 0, 100 and 10 hours, then one at 60, taken up in that order."""
+    line = '{"transaction_id": "TX0001", "customer_id": 1, "amount": 2.5}'
+    for part, hour in enumerate((0, 100, 10, 60)):
+        (spark.createDataFrame([(f"f{hour}", 1, line)], "source_file string, line_no int, line string")
+         .selectExpr("source_file", "line_no", f"timestamp_ntz'2025-03-01 00:00:00' + interval {hour} hours as landed_at", "line")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/feed_lines.parquet"))
+        time.sleep(0.05)  # the stream takes files in the order of their modification times
+    got = streams.dedupe_feed_stream(spark, scratch, max_files_per_trigger=1)
+    assert sorted(r.source_file for r in got.collect()) == ["f0", "f60"]

@@ -31,13 +31,16 @@ def layers_for_run(spark: SparkSession, purpose: str) -> Layers:
     return Layers(spark, config).init()
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A landed table, one file or a folder of part files, read as a stream.
 
     The address is a pattern that only the table matches: a stream source takes
     a folder or a pattern, and the folder itself holds all other tables too."""
     schema = spark.read.parquet(table_path(data_dir, name)).schema
-    return spark.readStream.schema(schema).parquet(table_path(data_dir, name)[:-1] + "[t]")
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(data_dir, name)[:-1] + "[t]")
 
 
 def feed_as_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,14 +160,12 @@ def customer_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stateful.current_sessions(records)
 
 
-def dedupe_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream raw lines into bronze, dropping copies resent within 48 hours."""
+def dedupe_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream raw lines into bronze rows, dropping copies resent within 48 hours."""
     layers = layers_for_run(spark, "dedupe")
-    raw = stream_table(spark, data_dir, "feed_lines")
-    kept = stateful.drop_resent_copies(feed_json.parse_feed_lines(raw))
-    medallion.drain(medallion.append_stream(kept, layers, "bronze"), layers, "bronze")
-    layers.register("bronze")
-    return spark.table(layers.table("bronze")).select(*FEED_FIELDS, "source_file", "line_no", "landed_at")
+    lines = feed_json.parse_feed_lines(stream_table(spark, data_dir, "feed_lines", max_files_per_trigger))
+    rows = _run_and_read(spark, layers, "bronze", stateful.drop_resent_copies(lines), ["source_file", "line_no"])
+    return rows.where("kept").select(*FEED_FIELDS, "source_file", "line_no", "landed_at")
 
 
 HOURLY_ALERT_WINDOWS_STREAM_SQL = SILVER_GOLD_SQL + """

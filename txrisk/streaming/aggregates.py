@@ -31,11 +31,20 @@ def _changelog_writer(path: str):
 
 
 def run_update_stream(aggregated: DataFrame, changelog: str, checkpoint: str) -> None:
-    """Run an update-mode aggregation until all available input is processed."""
-    query = (aggregated.writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(_changelog_writer(changelog))
-             .trigger(availableNow=True).start())
+    """Run an update-mode aggregation until all available input is processed.
+
+    State with timers would ask for one empty micro-batch after the other, so the query
+    starts without those; timers that are due fire with the next rows."""
+    spark, empty_batches = aggregated.sparkSession, "spark.sql.streaming.noDataMicroBatches.enabled"
+    before = spark.conf.get(empty_batches)
+    spark.conf.set(empty_batches, "false")
+    try:
+        query = (aggregated.writeStream.outputMode("update")
+                 .option("checkpointLocation", checkpoint)
+                 .foreachBatch(_changelog_writer(changelog))
+                 .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(empty_batches, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
