@@ -1,5 +1,6 @@
 """Property checks for jobs whose output no SQL can state exactly."""
 
+import glob
 import math
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from txrisk.operators import synth
 from txrisk.operators.identity import phone_clusters
-from txrisk.plans import learning, synthetic
+from txrisk.plans import learning, streams, synthetic
 
 
 def test_synth_customers_shape_and_shares(spark):
@@ -117,3 +118,30 @@ def test_phone_clusters_follow_a_chain_of_300(spark):
     rows = [(i, f"+316{n:08d}") for i in range(300) for n in (i, i + 1)]
     got = phone_clusters(spark.createDataFrame(rows, "customer_id long, phone_number string")).collect()
     assert sorted(map(tuple, got)) == [(i, 0, 300) for i in range(300)]
+
+
+def test_json_batches_hold_rows_and_no_file_is_empty(spark, scratch):
+    rows = spark.range(0, 400, 1, 8).where("id >= 130")  # the first partitions have none
+    synthetic.write_json_batches(rows, f"{scratch}/batches")
+    files = [open(path).read().splitlines() for path in glob.glob(f"{scratch}/batches/*.json")]
+    assert sum(map(len, files)) == 270 and all(0 < len(lines) <= 50 for lines in files)
+
+
+def test_synthetic_feed_has_ten_payments_for_each_customer(spark, small_dir):
+    feed = synthetic.synth_feed_with_fraud(spark, small_dir)
+    customers = spark.read.parquet(f"{small_dir}/bank_customers.parquet").select("customer_id").distinct().count()
+    counts = feed.agg(F.count("*"), F.count_distinct("transaction_id"), F.avg(F.col("is_fraud").cast("int"))).first()
+    assert counts[0] == counts[1] == 10 * customers and 0.03 < counts[2] < 0.07
+
+
+def test_layers_exist_after_init(spark, small_dir):
+    rows = streams.init_layers(spark, small_dir).collect()
+    assert {r.layer for r in rows} == {"landed", "silver", "gold"} and all(r.namespace_exists for r in rows)
+    assert len({r.checkpoint for r in rows}) == 3
+
+
+def test_segments_cover_every_customer_with_payments(spark, small_dir):
+    segments = learning.spending_segments(spark, small_dir)
+    payers = spark.read.parquet(f"{small_dir}/payment_feed.parquet").where("customer_id is not null").select("customer_id").distinct()
+    assert segments.agg(F.sum("customers")).first()[0] == payers.count()
+    assert segments.select("segment").distinct().count() == 3

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.config import FLAG_COLUMNS
-from txrisk.operators.scoring import flag_count, severity_of
+from txrisk.config import FLAG_COLUMNS, RuleConfig
+from txrisk.operators.scoring import DEFAULT_RULES, flag_count, lock_of, severity_of
 
 KEY = ["source_file", "line_no"]
 
@@ -43,31 +43,31 @@ def _per_name(counts: DataFrame, names: list[str], name_col: str, name_type: str
     return out.withColumns({"precision": precision, "recall": recall})
 
 
-def rule_hit_quality(scored: DataFrame) -> DataFrame:
+def rule_hit_quality(scored: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per rule (five flags and 'locked'): tp, fp, fn, precision and recall."""
     label = F.col("label")
     rules = {f: F.col(f) == 1 for f in FLAG_COLUMNS}
-    rules["locked"] = F.col("flag_count") >= 3
+    rules["locked"] = lock_of(F.col("flag_count"), config)
     counts = scored.agg(*[c for name, fires in rules.items() for c in _confusion(fires, label, name)])
     return _per_name(counts, list(rules), "rule").select(
         "rule", "tp", "fp", "fn", "precision", "recall")
 
 
-def severity_vs_outcome(scored: DataFrame) -> DataFrame:
+def severity_vs_outcome(scored: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Scored rows of reviewed lines by severity ('none' included) and verdict."""
-    return (scored.groupBy(severity_of(F.col("flag_count")).alias("severity"),
+    return (scored.groupBy(severity_of(F.col("flag_count"), config).alias("severity"),
                            F.col("label").alias("confirmed_fraud"))
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def detection_by_pattern(scored: DataFrame) -> DataFrame:
+def detection_by_pattern(scored: DataFrame, config: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per confirmed-fraud reason code: scored rows, alerted and locked."""
     return (scored.where(F.col("label"))
             .withColumn("reason_code", F.explode(F.array_distinct("reason_codes")))
             .groupBy("reason_code")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count(F.when(F.col("flag_count") >= 1, 1)).alias("alerted"),
-                 F.count(F.when(F.col("flag_count") >= 3, 1)).alias("locked")))
+                 F.count(F.when(lock_of(F.col("flag_count"), config), 1)).alias("locked")))
 
 
 # Bases of the high-amount rule to try: 500, 1000, ..., 5000.

@@ -14,11 +14,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.config import FLAG_COLUMNS
+from txrisk.config import FLAG_COLUMNS, RuleConfig
 from txrisk.functions.draws import uniform_draw
 from txrisk.functions.money import money_total
 from txrisk.functions.parsing import iso_date
-from txrisk.operators.scoring import flag_count, severity_of
+from txrisk.operators.scoring import DEFAULT_RULES, flag_count, lock_of, severity_of
 
 
 def locked_col() -> F.Column:
@@ -128,13 +128,13 @@ def flag_cooccurrence(silver_rows: DataFrame) -> DataFrame:
                             F.split("pair", r"\|")[1].alias("flag_b"), "rows")
 
 
-def alert_rate_by_spending_level(silver_rows: DataFrame) -> DataFrame:
+def alert_rate_by_spending_level(silver_rows: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per spending level (NULL for unknown): transactions, alerts, locks, alert rate."""
     scored = silver_rows.withColumn("flag_count", flag_count())
     return (scored.groupBy("spending_level")
             .agg(F.count(F.lit(1)).alias("transactions"),
                  count_where(F.col("flag_count") >= 1).alias("alerts"),
-                 count_where(F.col("flag_count") >= 3).alias("locked"))
+                 count_where(lock_of(F.col("flag_count"), rules)).alias("locked"))
             .withColumn("alert_rate", F.col("alerts") / F.col("transactions")))
 
 

@@ -90,10 +90,10 @@ def flag_count() -> Column:
 
 
 def severity_of(count: Column, rules: RuleConfig = DEFAULT_RULES) -> Column:
-    """'none' for 0 flags, then 'low', 'medium' and 'high'."""
+    """'none' for 0 flags, 'low' below ``medium_flags``, 'medium' below ``high_flags``, else 'high'."""
     return (F.when(count >= rules.high_flags, F.lit("high"))
-            .when(count == rules.medium_flags, F.lit("medium"))
-            .when(count == 1, F.lit("low"))
+            .when(count >= rules.medium_flags, F.lit("medium"))
+            .when(count >= 1, F.lit("low"))
             .otherwise(F.lit("none")))
 
 

@@ -42,7 +42,12 @@ def inject_fraud(spark: SparkSession, data_dir: str, seed: int = 42, rate: float
 
 def write_json_batches(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write JSON Lines files of at most ``rows_per_file`` rows; Spark's commit
-    protocol publishes each file whole."""
+    protocol publishes each file whole.
+
+    The first partition gives a file even without rows, so rows are only spread anew if it
+    has none. A table without any rows gives one empty file."""
+    if df.where(F.spark_partition_id() == 0).isEmpty():
+        df = df.hint("rebalance")
     df.write.option("maxRecordsPerFile", rows_per_file).json(path)
 
 
