@@ -2,7 +2,7 @@ import numpy as np
 
 from tests.llm.rows import DOCUMENTS, ODD_TEXTS, documents, edited, prose
 from tests.llm.test_near_duplicates import brute_force
-from txrisk.llm.similarity_join import join_similar, link_sets, overlap, sign_sets
+from txrisk.llm.similarity_join import join_similar, link_sets, overlap, sign_sets, stack_bitmaps
 
 
 def test_components_match_all_pairs(spark):
@@ -27,11 +27,12 @@ def test_bitmaps_bound_the_overlap_and_links_span():
     rng = np.random.default_rng(3)
     pool = np.unique(rng.integers(0, 2**63, 400).astype(np.uint64))
     sets = [np.sort(rng.choice(pool, n, replace=False)) for n in rng.integers(1, 390, 60)]
-    signed = sign_sets(sets)
+    own = [sign_sets([s], 2)[0] for s in sets]
     for i, a in enumerate(sets):
         for j, b in enumerate(sets):
-            shared = len(np.intersect1d(a, b))
-            assert overlap(a, b) == shared <= len(a) - int(np.bitwise_count(signed[i] & ~signed[j]).sum())
+            shared, signed = len(np.intersect1d(a, b)), stack_bitmaps([own[i], own[j]])
+            assert overlap(a, b) == shared <= len(a) - int(np.bitwise_count(signed[0] & ~signed[1]).sum())
     family = [np.delete(pool, [i, i + 1]) for i in range(30)]
-    assert len(link_sets(family, 80, np.zeros(30, bool))) == 29
-    assert link_sets(family, 80, np.ones(30, bool)) == []
+    sizes, signed = np.full(30, len(family[0])), sign_sets(family, 16)
+    assert len(link_sets(sizes, signed, 80, np.zeros(30, bool), family)) == 29
+    assert link_sets(sizes, signed, 80, np.ones(30, bool), family) == []
