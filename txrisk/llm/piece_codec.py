@@ -17,7 +17,9 @@ result.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,10 +30,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from txrisk.llm.piece_model import BPE, BYTE, NORMAL, SPACE, UNKNOWN, USER_DEFINED, PieceModel, read_model
-from txrisk.llm.pieces import BoundedCache, segments
+from txrisk.llm.pieces import segments
 
-# Segments that a codec remembers with their ids, about 0.5 kB each while encoding.
-_REMEMBERED = 60_000
+# Segments that a worker remembers with their ids, about 0.2 kB each.
+_REMEMBERED = 250_000
 
 
 def _merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
@@ -69,31 +71,34 @@ class PieceCodec:
     def __init__(self, data: bytes):
         self.model = read_model(data)
         self.tokenizer = build_tokenizer(self.model)
-        self.judge = SentencePieceProcessor(model_proto=data)
-        self.ids, self.differing = BoundedCache(most=_REMEMBERED), set()
+        self.judge, self.splits = SentencePieceProcessor(model_proto=data), self.model.splits_at_spaces
+        self.ids, self.differing = {}, set()
         self.bytes = [bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(SPACE, " ").encode() if kind == NORMAL
                       else b"" for text, _, kind in self.model.pieces]
 
     def _learn(self, parts: list[str]) -> None:
         """Encode segments by both libraries and remember the ids as packed 32-bit integers."""
         texts = [p if p[0] == "\n" else p[1:] for p in parts]
-        own = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        for part, text, ids, judged in zip(parts, texts, own, self.judge.encode(texts, num_threads=1)):
-            # A line feed comes without the space before it; a lone space is one piece.
-            ids, judged = (x[1:] if part[0] == "\n" else x if text else [self.judge.piece_to_id(SPACE)]
-                           for x in (ids.ids, judged))
-            self.ids[part] = np.array(ids, "<i4").tobytes()
-            if ids != judged:
-                self.differing.add(part)
+        own = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        judged = self.judge.encode(texts, num_threads=1)
+        if own != judged:
+            self.differing.update(part for part, a, b in zip(parts, own, judged) if a != b)
+        self.ids.update(zip(parts, [array("i", ids).tobytes() for ids in own]))
+        for part in [p for p in parts if p[0] == "\n"]:  # the space before the text is not part of it
+            self.ids[part] = self.ids[part][4:]
+        if " " in parts:
+            self.ids[" "] = array("i", [self.judge.piece_to_id(SPACE)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> tuple[list[np.ndarray], list[bool]]:
         """Ids of each text, and whether the SentencePiece library gives the same."""
-        if not self.model.splits_at_spaces:
+        if not self.splits:
             own = [e.ids for e in self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
             return [np.array(x, "<i4") for x in own], [a == b for a, b in zip(own, self.judge.encode([t or "" for t in texts]))]
-        self.ids.make_room()
         cut = [segments(t) for t in texts]
-        new = [part for part in set(chain.from_iterable(cut)) if part not in self.ids]
+        parts = set(chain.from_iterable(cut))
+        if len(self.ids) > _REMEMBERED:  # keep what these texts use: mostly the frequent ones
+            self.ids = {part: self.ids[part] for part in parts if part in self.ids}
+        new = [part for part in parts if part not in self.ids]
         if new:
             self._learn(new)
         return ([np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), "<i4") for parts in cut],
@@ -105,13 +110,19 @@ class PieceCodec:
         return re.sub("^ ", "", text) if self.model.add_space else text
 
 
+@lru_cache(maxsize=1)
+def worker_codec(data: bytes) -> PieceCodec:
+    """The codec of this Python worker, which its tasks share."""
+    return PieceCodec(data)
+
+
 def encode_documents(docs: DataFrame, data: bytes, batch: int = 128) -> DataFrame:
     """doc_id, ids, n_tokens, same_ids (parity with the SentencePiece library) and
     same_text (the ids decode to the text) for each row of ``docs``."""
     shipped = docs.sparkSession.sparkContext.broadcast(data)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(shipped.value)
+        codec = worker_codec(shipped.value)
         for rows in batches:
             for start in range(0, rows.num_rows, batch):
                 part = rows.slice(start, batch)
@@ -133,7 +144,7 @@ def decode_documents(encoded: DataFrame, data: bytes) -> DataFrame:
     shipped = encoded.sparkSession.sparkContext.broadcast(data)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(shipped.value)
+        codec = worker_codec(shipped.value)
         for rows in batches:
             texts = [codec.decode(np.array(i.as_py() or [], "<i4")) for i in rows["ids"]]
             yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
