@@ -40,3 +40,11 @@ def test_fewer_rows_than_k_and_none(spark):
     df = spark.createDataFrame([(i, v, 0) for i, v in rows], ROWS)
     assert sorted(map(tuple, top_k(df, F.col("vec_id") == 0).collect())) == brute_force(rows, 5, 3)
     assert top_k(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_a_repeated_query_row_is_asked_once(spark):
+    rows = [(i, [0.1 * i, 1.0 - 0.05 * i]) for i in range(12)]
+    once = spark.createDataFrame([(i, v, 0) for i, v in rows], ROWS)
+    twice = once.unionByName(once.where("vec_id = 0"))
+    got, want = (sorted(map(tuple, top_k(df, F.col("vec_id") == 0, k=5, pivots=3, block_rows=4).collect())) for df in (twice, once))
+    assert got == want and len(got) == 5

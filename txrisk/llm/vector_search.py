@@ -196,7 +196,7 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 5, scale: int = 256, piv
          for r, a in enumerate(annuli.of_ring[p])], "pivot int, ring int, first long, blocks long"))
     stored = index.withColumn("ring", ring).join(places, ["pivot", "ring"]).select(
         (F.col("first") + F.pmod(F.xxhash64("id"), "blocks")).alias("block"), F.lit(False).alias("probes"), "id", "vector")
-    asked = index.where("asks").select("id", "vector")
+    asked = index.where("asks").select("id", "vector").distinct()
 
     near = materialize(_scan_blocks(stored.unionByName(probe(asked.withColumn("bound", F.lit(0.0)), True)),
                                     k, dims, exact), "nearest-annulus")
