@@ -60,3 +60,35 @@ def test_words_that_are_rare_in_the_corpus_are_clustered_by_their_contexts(spark
     assert (found[0] == found[1]).all()
     a, b = (Counter(found[0][lexicon.read([w.encode() for w in kind])[1]].tolist()).most_common(1)[0] for kind in kinds)
     assert lexicon.size > 2900 and a[0] != b[0] and min(a[1], b[1]) > 1400
+
+
+def test_class_score_matches_definition(spark):
+    texts = ODD_TEXTS + [" ".join(prose(i % 7, 30) + prose(50 + i, 30)) for i in range(60)]
+    docs, training, count = documents(spark, texts), F.col("doc_id") % 5 != 0, 6
+    learned = docs.where(training).select(F.col("text").cast("binary"))
+    lexicon = class_model.build_lexicon(learned, 5)
+    blocks = class_model.Blocks.of(lexicon)
+    classes = class_model.exchange_classes(class_model.unit_contexts(learned, lexicon, blocks), lexicon, blocks, count, 3)
+
+    def class_of(word):
+        return int(classes[lexicon.read([word])[1][0]]) if word else 0
+
+    words = [(t or "").encode().lower().split() + [None] for t in texts]
+    counts = Counter(w for i, text in enumerate(words) if i % 5 for w in text)
+    follows = Counter((class_of(before), class_of(w)) for i, text in enumerate(words) if i % 5
+                      for before, w in zip([None, *text], text))
+    held, left, members = Counter(), Counter(), Counter(map(class_of, counts))
+    for (before, after), n in follows.items():
+        held[after] += n
+        left[before] += n
+
+    def chance(before, word):
+        before, own = class_of(before), class_of(word)
+        share = (held[own] + 1) / (held.total() + count)
+        follow = (follows[before, own] + 20 * share) / (left[before] + 20)
+        return follow * (counts[word] + 0.1) / (held[own] + 0.1 * (members[own] + 1))
+
+    for row in score_texts(docs, training, classes=count, rounds=3).collect():
+        text = words[row.doc_id]
+        want = sum(math.log10(chance(before, w)) for before, w in zip([None, *text], text))
+        assert math.isclose(row.score, want, rel_tol=1e-9)

@@ -10,8 +10,8 @@ counts between classes.
 
 All counts cover all training texts. The clustered words go to every task, with 16
 bytes each, so their number is limited by a task's memory. Their neighbours are
-stored in blocks of about ``_BLOCK`` words, ordered by unit; a unit with more
-neighbours has several blocks, whose results are added up. Rarer words are counted
+stored in compressed blocks of about ``_BLOCK`` words, ordered by unit; a unit with
+more neighbours has several blocks, whose results are added up. Rarer words are counted
 by one shuffle, in which no word can be hot, and the same shuffle adds up what they
 give to each text.
 
@@ -31,11 +31,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.llm.storage import materialize
-from txrisk.llm.words import hash_words, words_of
+from txrisk.llm.words import distinct, hash_words, words_of
 
 UNSEEN = 0.1
 _FAMILIES = 256
@@ -43,7 +44,8 @@ _SMOOTHING = 20
 _MOST_WORDS = 1 << 18
 _MOST_CODES = 1 << 21
 _BLOCK = 1 << 20
-_SIDES = [f"{name}_{side}" for side in ("after", "before") for name in ("unit", "other", "n")]
+_UNITS = 1 << 13
+_SIDES = ["after", "before"]
 
 
 class Lexicon(NamedTuple):
@@ -107,26 +109,35 @@ class Blocks(NamedTuple):
                    np.r_[np.full(len(fixed), 1 + count // 64), 1 + counts // _BLOCK], count)
 
 
+def pack(unit: np.ndarray, other: np.ndarray, n: np.ndarray) -> bytes:
+    """Neighbours sorted by unit, compressed byte by byte: most of their high bytes are zero."""
+    numbers = np.concatenate([np.diff(unit, prepend=0), other, n]).astype("<i4")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    step, other, n = np.ascontiguousarray(planes.T).view("<i4").reshape(3, -1)
+    return np.cumsum(step), other, n
+
+
 def unit_contexts(texts: DataFrame, lexicon: Lexicon, blocks: Blocks) -> DataFrame:
     """Blocks of the units' neighbours: which unit followed (preceded) which one how often.
     Units with even numbers are in blocks with even numbers."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> Iterator[pa.RecordBatch]:
-            codes = np.concatenate(held)
+            codes, n = _summed(np.concatenate(held))
             held.clear()
-            codes.sort()
-            starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]])
-            codes, n = codes[starts], np.diff(np.r_[starts, len(codes)]).astype(np.int32)
-            pair = (codes // lexicon.size).astype(np.int32), (codes % lexicon.size).astype(np.int32)
-            for side, (unit, other) in enumerate((pair, pair[::-1])):
+            pair = np.divmod(codes, lexicon.size)
+            for side, (unit, other) in zip(_SIDES, (pair, pair[::-1])):
                 block = (blocks.first[unit] + other % blocks.parts[unit]) % blocks.count * 2 + unit % 2
-                order = np.argsort(block, kind="stable")
-                block, columns = block[order], [c[order].astype(np.int32) for c in (unit, other, n)]
+                order = np.argsort(block * lexicon.size + unit)
+                block, columns = block[order], [c[order] for c in (unit, other, n)]
                 cuts = np.r_[0, np.flatnonzero(np.diff(block)) + 1, len(block)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(block[cuts[:-1]], pa.int64()), pa.array(np.full(len(cuts) - 1, side), pa.int32()),
-                     *(pa.array([c[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()) for c in columns)],
-                    ["block", "side", "unit", "other", "n"])
+                    [pa.array(block[cuts[:-1]], pa.int64()), pa.array([side] * (len(cuts) - 1)),
+                     pa.array([pack(*(c[i:j] for c in columns)) for i, j in zip(cuts, cuts[1:])], pa.binary())],
+                    ["block", "side", "near"])
 
         held, size = [], 0
         for batch in batches:
@@ -141,18 +152,29 @@ def unit_contexts(texts: DataFrame, lexicon: Lexicon, blocks: Blocks) -> DataFra
             yield from report()
 
     def join(part: pa.Table) -> pa.Table:
-        side = part["side"].to_numpy()
-        joined = [b"".join(part[c].take(pa.array(np.flatnonzero(side == s))).to_pylist())
-                  for s in (0, 1) for c in ("unit", "other", "n")]
+        joined, sides = [], part["side"].to_pylist()
+        for side in _SIDES:
+            cells = [unpack(x.as_py()) for x, own in zip(part["near"], sides) if own == side]
+            unit, other, n = map(np.concatenate, zip(*cells)) if cells else [np.zeros(0, np.int64)] * 3
+            codes, n = _summed(unit * lexicon.size + other, n)
+            joined.append(pack(*np.divmod(codes, lexicon.size), n))
         return pa.table([part["block"][:1], *(pa.array([x], pa.binary()) for x in joined)], ["block", *_SIDES])
 
-    rows = texts.select("text").mapInArrow(count, "block long, side int, unit binary, other binary, n binary")
-    return materialize(rows.groupBy("block").applyInArrow(
-        join, ", ".join(["block long", *(f"{c} binary" for c in _SIDES)])), "unit-contexts")
+    rows = texts.select("text").mapInArrow(count, "block long, side string, near binary")
+    return materialize(rows.groupBy("block").applyInArrow(join, "block long, after binary, before binary"), "unit-contexts")
 
 
-def _numbers(batch: pa.RecordBatch, row: int, columns: list[str]) -> list[np.ndarray]:
-    return [np.frombuffer(batch[c][row].as_buffer(), np.int32) for c in columns]
+def _summed(codes: np.ndarray, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct codes, and how often each occurs."""
+    if n is None:
+        codes = np.sort(codes)
+    else:
+        order = np.argsort(codes)
+        codes, n = codes[order], n[order]
+    starts = np.flatnonzero(np.r_[True, codes[1:] != codes[:-1]][:len(codes)])
+    if n is None:
+        return codes[starts], np.diff(np.r_[starts, len(codes)])
+    return codes[starts], np.add.reduceat(n, starts) if len(starts) else n
 
 
 def class_pairs(contexts: DataFrame, classes: np.ndarray, count: int) -> np.ndarray:
@@ -160,31 +182,30 @@ def class_pairs(contexts: DataFrame, classes: np.ndarray, count: int) -> np.ndar
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(count * count)
         for batch in batches:
-            for row in range(batch.num_rows):
-                unit, other, n = _numbers(batch, row, _SIDES[:3])
+            for near in batch["after"]:
+                unit, other, n = unpack(near.as_py())
                 sums += np.bincount(classes[unit] * count + classes[other], n, count * count)
         used = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["pair", "n"])
 
     table = np.zeros(count * count)
-    for pair, n in contexts.select(_SIDES[:3]).mapInArrow(add, "pair long, n double").groupBy("pair").agg(F.sum("n")).collect():
+    for pair, n in contexts.select("after").mapInArrow(add, "pair long, n double").groupBy("pair").agg(F.sum("n")).collect():
         table[pair] = n
     return table.reshape(count, count)
 
 
-def class_gains(unit: list[np.ndarray], near: list[np.ndarray], n: list[np.ndarray],
-                tie: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The units of a block, and how well each class fits the classes after and before them."""
-    words = [u[u > _FAMILIES] for u in unit]
-    low = min((int(w.min()) for w in words if len(w)), default=_FAMILIES + 1) - _FAMILIES - 1
-    rows = [np.where(u > _FAMILIES, u - low, u).astype(np.int64) for u in unit]
-    size = 1 + max(int(r.max(initial=0)) for r in rows)
-    met, gain = np.zeros(size, bool), np.zeros((size, len(tie)))
-    for row, other, times, ties in zip(rows, near, n, (tie.T, tie)):
-        met[row] = True
-        gain += np.bincount(row * len(tie) + other, times, size * len(tie)).reshape(size, -1) @ ties
-    names = np.flatnonzero(met)
-    return np.where(names > _FAMILIES, names + low, names), gain[names]
+def class_gains(sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]], classes: np.ndarray,
+                tie: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Units of a block, some thousand at a time, and how well each class fits the classes after and before them."""
+    names, count = distinct(np.concatenate([unit for unit, _, _ in sides])), len(tie)
+    for first in range(0, len(names), _UNITS):
+        part = names[first:first + _UNITS]
+        gain = np.zeros((len(part), count))
+        for (unit, other, n), ties in zip(sides, (tie.T, tie)):
+            own = slice(*np.searchsorted(unit, [part[0], part[-1] + 1]))
+            met = np.searchsorted(part, unit[own]) * count + classes[other[own]]
+            gain += np.bincount(met, n[own], gain.size).reshape(gain.shape) @ ties
+        yield part, gain
 
 
 def exchange_classes(contexts: DataFrame, lexicon: Lexicon, blocks: Blocks, count: int, rounds: int) -> np.ndarray:
@@ -200,13 +221,12 @@ def exchange_classes(contexts: DataFrame, lexicon: Lexicon, blocks: Blocks, coun
 
         def choose(batches: Iterator[pa.RecordBatch], classes=classes, tie=tie) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for row in range(batch.num_rows):
-                    sides = _numbers(batch, row, _SIDES)
-                    units, gain = class_gains(sides[::3], [classes[o] for o in sides[1::3]], sides[2::3], tie)
-                    gain[:, 0] = -np.inf
-                    parted = np.isin(units, split)
-                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (
-                        units[~parted], gain[~parted].argmax(1), units[parted], gain[parted])], ["unit", "class", "parted", "gain"])
+                for near in zip(*(batch[side] for side in _SIDES)):
+                    for units, gain in class_gains([unpack(x.as_py()) for x in near], classes, tie):
+                        gain[:, 0] = -np.inf
+                        parted = np.isin(units, split)
+                        yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (
+                            units[~parted], gain[~parted].argmax(1), units[parted], gain[parted])], ["unit", "class", "parted", "gain"])
 
         classes, gains = classes.copy(), {}
         for row in contexts.where(F.col("block") % 2 == turn % 2).select(_SIDES).mapInArrow(
