@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk.llm.storage import materialize, open_folder
 from txrisk.llm.warc import archived_pages, read_archives, write_archives
@@ -48,3 +49,12 @@ def test_missing_id_empty_table_and_damage(spark):
     cut = materialize(spark.createDataFrame([("cut.warc", size - 9)], "name string, bytes long"), "cut")
     with pytest.raises(Exception, match="breaks before the end"):
         read_archives(cut, folder, False).count()
+
+
+def test_each_text_of_a_shared_id_is_kept(spark):
+    first, second = "a" * 150, "b" * 150
+    pages = spark.createDataFrame([(1, None, first), (2, None, first), (2, None, second), (2, None, second), (None, None, first)],
+                                  "page_id long, url string, html string")
+    rows = archived_pages(pages).select("page_id", "refers_to", F.col("payload").cast("string")).collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(1, None, first), (2, 1, None), (2, None, second), (2, None, second), (None, None, first)], key=str)

@@ -13,7 +13,7 @@ a damaged archive and raises an error.
 
 Rows: a NULL html is an empty payload, a NULL url has no target header, and pages
 without an id are written as responses that nothing refers to. Repeated rows are
-written each. An empty table gives an empty result.
+written each, and so is every text of pages that share an id. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from txrisk.llm.storage import fresh_name, materialize, open_folder
+from txrisk.llm.storage import SENT_IDS, fresh_name, materialize, open_folder
 from txrisk.session import new_run_folder
 
 FILE_BYTES = 64 << 20
@@ -61,14 +61,13 @@ def write_archives(pages: DataFrame, folder: str, least_repeat: int = 100, packe
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
-    digests = materialize(pages.select("page_id", F.sha2("payload", 256).alias("digest"),
-                                       F.octet_length("payload").cast("long").alias("payload_bytes")), "page-digests")
-    repeated = materialize(digests.where((F.col("payload_bytes") >= least_repeat) & F.col("page_id").isNotNull())
-                           .groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
-                           .where("last > refers_to").drop("last"), "repeated-payloads")
-    revisits = (digests.join(repeated, "digest").where("page_id != refers_to")
-                .select("page_id", "refers_to").distinct())
+    pages = pages.select(F.col("page_id").cast("long"), "url", payload.alias("payload")).select(
+        "*", F.sha2("payload", 256).alias("digest"), F.octet_length("payload").cast("long").alias("payload_bytes"))
+    repeated = materialize(pages.where((F.col("payload_bytes") >= least_repeat) & F.col("page_id").isNotNull())
+                           .groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
+                           .where("last > first").drop("last"), "repeated-payloads")
+    if repeated.count() <= SENT_IDS:
+        repeated = F.broadcast(repeated)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -78,7 +77,6 @@ def write_archives(pages: DataFrame, folder: str, least_repeat: int = 100, packe
                 if out is None:
                     name = fresh_name("pages", ".warc.gz" if packed else ".warc")
                     out, size = system.open_output_stream(f"{path}/{name}", compression=None), 0
-                page["digest"] = hashlib.sha256(page["payload"]).hexdigest()
                 data = _record(page, date)
                 if packed:
                     packer = zlib.compressobj(4, wbits=31)
@@ -93,8 +91,8 @@ def write_archives(pages: DataFrame, folder: str, least_repeat: int = 100, packe
             out.close()
             yield pa.RecordBatch.from_pydict({"name": [name], "bytes": [size]})
 
-    marked = pages.join(revisits, "page_id", "left").withColumn(
-        "payload_bytes", F.octet_length("payload").cast("long"))
+    marked = pages.join(repeated, "digest", "left").withColumn(
+        "refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first"))).drop("first")
     return materialize(marked.mapInArrow(write, "name string, bytes long"), "archive-manifest")
 
 
@@ -124,6 +122,12 @@ def _head(file, at: int, packed: bool) -> tuple[bytes, int] | None:
     return (head[:found], at + found + 8 + int(length[1])) if length else None
 
 
+def _tasks(manifest: DataFrame) -> int:
+    """Enough tasks for all cores and for one range each; places in files are too small to tell their work."""
+    total = manifest.agg(F.sum("bytes")).first()[0] or 0
+    return max(total // RANGE_BYTES + 1, manifest.sparkSession.sparkContext.defaultParallelism)
+
+
 def record_chains(manifest: DataFrame, folder: str, packed: bool) -> DataFrame:
     """name, at, next: the real records of each archive, in order."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +160,7 @@ def record_chains(manifest: DataFrame, folder: str, packed: bool) -> DataFrame:
 
     schema = pa.schema([("name", pa.string()), ("bytes", pa.int64()), ("at", pa.int64()), ("next", pa.int64())])
     ranges = (manifest.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("bytes") - 1, F.lit(RANGE_BYTES))))
-              .repartition("name", "start"))
+              .repartition(_tasks(manifest), "name", "start"))
     return (ranges.mapInArrow(scan, "name string, bytes long, at long, next long")
             .groupBy("name").applyInArrow(chain, "name string, at long, next long"))
 
@@ -166,12 +170,14 @@ def read_archives(manifest: DataFrame, folder: str, packed: bool = True, with_pa
     wanted, payload (NULL for revisits) of every record in the archives."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
+        name = file = None
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 rows = []
                 for row in batch.slice(start, 256).to_pylist():
-                    with system.open_input_file(f"{path}/{row['name']}") as file:
-                        data = file.read_at(row["next"] - row["at"], row["at"])
+                    if row["name"] != name:
+                        name, file = row["name"], system.open_input_file(f"{path}/{row['name']}")
+                    data = file.read_at(row["next"] - row["at"], row["at"])
                     head, _, body = (zlib.decompress(data, wbits=31) if packed else data).partition(b"\r\n\r\n")
                     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
                     http, _, payload = body[:-4].partition(b"\r\n\r\n")
@@ -190,7 +196,9 @@ def read_archives(manifest: DataFrame, folder: str, packed: bool = True, with_pa
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("refers_to", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
                         ("payload", pa.binary())])
-    records = record_chains(manifest, folder, packed).mapInArrow(
+    places = record_chains(manifest, folder, packed)
+    places = places.repartition(_tasks(manifest), "name", F.expr(f"at div {RANGE_BYTES}")).sortWithinPartitions("name", "at")
+    records = places.mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
               "payload_digest string, payload binary")
     return records if with_payload else records.drop("payload")
