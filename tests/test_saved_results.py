@@ -58,7 +58,24 @@ def test_a_stopped_lock_merge_can_be_repeated(spark, scratch, monkeypatch):
             accounts.merge_lock_batch(spark, scratch, state, "second", gold, checks)
     state = accounts.merge_lock_batch(spark, scratch, state, "second", gold, checks)
     assert accounts.merge_lock_batch(spark, scratch, state, "second", gold, checks) == state
-    assert spark.read.parquet(f"{state}/customers").first().locks == 2
+    assert accounts.read_lock_state(spark, state).first().locks == 2
+
+
+def test_a_lock_merge_leaves_the_buckets_of_other_customers(spark, scratch):
+    locks = spark.range(500).selectExpr("id customer_id", "timestamp_ntz'2025-01-01 00:00:00' transaction_timestamp",
+                                        "true `2FA_account_locked`")
+    checks = spark.sql("select 7L customer_id, timestamp_ntz'2025-01-02 00:00:00' verified_at, 'passed' outcome")
+    first = accounts.merge_lock_batch(spark, scratch, None, "first", locks, checks.limit(0), buckets=40)
+    second = accounts.merge_lock_batch(spark, scratch, first, "second", locks.where("customer_id = 8"), checks)
+    before, after = (accounts.bucket_folders(spark, state) for state in (first, second))
+    assert len(before) == 40 == len(after)
+    assert 1 <= len(before.items() - after.items()) <= 2
+    rows = {r.customer_id: (r.locks, r.ver_t is not None) for r in accounts.read_lock_state(spark, second).collect()}
+    assert rows == {i: (1 + (i == 8), i == 7) for i in range(500)}
+    # The earlier state still reads as it was, and a batch without rows changes no bucket.
+    assert accounts.read_lock_state(spark, first).where("locks != 1 or ver_t is not null").isEmpty()
+    third = accounts.merge_lock_batch(spark, scratch, second, "third", locks.limit(0), checks.limit(0))
+    assert accounts.bucket_folders(spark, third) == after
 
 
 def test_heavy_hitters_are_those_above_the_share(spark, small_dir):

@@ -15,6 +15,8 @@ from txrisk.sources.tables import read_table
 
 LOCK_EVENT_COLUMNS = ("customer_id", "transaction_timestamp", "`2FA_account_locked`")
 LOCK_EVENT_SCHEMA = "customer_id long, transaction_timestamp timestamp_ntz, `2FA_account_locked` boolean"
+LOCK_STATE_SCHEMA = "customer_id long, locks long, lock_t timestamp_ntz, ver_t timestamp_ntz"
+LOCK_LOG_SCHEMA = "batch_id string, bucket int, folder string"
 
 
 def verifications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,26 +101,54 @@ FROM once GROUP BY 1, 2
 """
 
 
+def bucket_folders(spark: SparkSession, state: str) -> dict[int, str | None]:
+    """The folder that holds each hash bucket of customers in an account-lock state; None while it is empty."""
+    return {r.bucket: r.folder for r in spark.read.schema(LOCK_LOG_SCHEMA).parquet(f"{state}/log")
+            .where("bucket is not null").collect()}
+
+
+def read_lock_buckets(spark: SparkSession, folders: list[str | None]) -> DataFrame:
+    folders = [folder for folder in folders if folder]
+    return spark.read.schema(LOCK_STATE_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], LOCK_STATE_SCHEMA)
+
+
+def read_lock_state(spark: SparkSession, state: str) -> DataFrame:
+    """Partial lock state of every customer met so far."""
+    return read_lock_buckets(spark, list(bucket_folders(spark, state).values()))
+
+
 def merge_lock_batch(spark: SparkSession, state_root: str, state: str | None, batch_id: str,
-                     gold_batch: DataFrame, verification_batch: DataFrame) -> str:
+                     gold_batch: DataFrame, verification_batch: DataFrame, buckets: int = 16) -> str:
     """Upsert one batch into the account-lock state; returns the folder of the new state.
 
-    A state folder holds per-customer partial state and the ids of the batches
-    merged so far. Each attempt writes both to a folder of its own and never
+    Customers are kept in hash buckets, whose number the first merge sets: more of them
+    suit many customers and small, frequent batches. The log in a state folder lists
+    where each bucket is and which batches were merged so far. A merge reads and writes only the
+    buckets of its own customers; all others stay where an earlier merge put them, so
+    earlier folders must be kept. Each attempt writes to a folder of its own and never
     touches ``state``, so a merge that stopped halfway can simply be repeated.
     A batch whose id was merged before changes nothing.
     """
-    merged = spark.createDataFrame([(batch_id,)], "batch_id string")
-    customers = accounts.lock_state_delta(gold_batch, verification_batch)
+    held, log = dict.fromkeys(range(buckets)), None
     if state is not None:
-        earlier = spark.read.parquet(f"{state}/batches")
-        if not earlier.where(F.col("batch_id") == batch_id).isEmpty():
+        log = spark.read.schema(LOCK_LOG_SCHEMA).parquet(f"{state}/log")
+        rows = log.where(F.col("bucket").isNotNull() | (F.col("batch_id") == batch_id)).collect()
+        if any(r.bucket is None for r in rows):
             return state
-        merged = earlier.unionByName(merged)
-        customers = accounts.combine_lock_state(spark.read.parquet(f"{state}/customers").unionByName(customers))
+        held = {r.bucket: r.folder for r in rows}
     folder = f"{state_root}/state-{uuid.uuid4().hex}"
-    customers.write.parquet(f"{folder}/customers")
-    merged.coalesce(1).write.parquet(f"{folder}/batches")
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(len(held))).cast("int").alias("bucket")
+    accounts.lock_state_delta(gold_batch, verification_batch).write.parquet(f"{folder}/changes")
+    changes = spark.read.schema(LOCK_STATE_SCHEMA).parquet(f"{folder}/changes")
+    touched = [r.bucket for r in changes.select(bucket).distinct().collect()]
+    before = read_lock_buckets(spark, [held[b] for b in touched])
+    (accounts.combine_lock_state(before.unionByName(changes)).select("*", bucket).hint("rebalance", "bucket")
+     .write.partitionBy("bucket").parquet(f"{folder}/customers"))
+    held |= {b: f"{folder}/customers/bucket={b}" for b in touched}
+    rows = spark.createDataFrame([(batch_id, None, None), *((None, *item) for item in held.items())], LOCK_LOG_SCHEMA)
+    if log is not None:
+        rows = rows.unionByName(log.where("batch_id is not null"))
+    rows.coalesce(1).write.parquet(f"{folder}/log")
     return folder
 
 
@@ -145,4 +175,4 @@ def account_lock_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in [*weeks, *weeks[-1:]] or ["none"]:
         state = merge_lock_batch(spark, root, state, f"week-{name}",
                                  locks.where(F.col("week") == name), checks.where(F.col("week") == name))
-    return accounts.lock_table(spark.read.parquet(f"{state}/customers"))
+    return accounts.lock_table(read_lock_state(spark, state))
