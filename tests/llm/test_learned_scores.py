@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -52,8 +53,9 @@ def test_words_that_are_rare_in_the_corpus_are_clustered_by_their_contexts(spark
     texts = [" ".join(rng.choice(kinds[i % 2]) for i in range(100)) for _ in range(400)]
     docs = documents(spark, texts).select(F.col("text").cast("binary"))
     lexicon, found = class_model.build_lexicon(docs, 5), []
-    for block in (1 << 20, 500):
+    for block, most in ((1 << 20, 1 << 31), (500, 1)):
         monkeypatch.setattr(class_model, "_BLOCK", block)
+        monkeypatch.setattr(class_model, "_MOST_SUMMED", most)
         blocks = class_model.Blocks.of(lexicon)
         contexts = class_model.unit_contexts(docs, lexicon, blocks)
         found.append(class_model.exchange_classes(contexts, lexicon, blocks, 3, 12))
@@ -92,3 +94,9 @@ def test_class_score_matches_definition(spark):
         text = words[row.doc_id]
         want = sum(math.log10(chance(before, w)) for before, w in zip([None, *text], text))
         assert math.isclose(row.score, want, rel_tol=1e-9)
+
+
+def test_packed_neighbours_come_back():
+    for rows in ([], [(0, 5, 1), (0, 2**31 - 1, 7), (70000, 0, 2**31 - 1)]):
+        columns = np.array(rows, np.int64).reshape(-1, 3).T
+        assert (np.stack(class_model.unpack(class_model.pack(*columns))) == columns).all()

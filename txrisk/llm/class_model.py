@@ -45,6 +45,7 @@ _MOST_WORDS = 1 << 18
 _MOST_CODES = 1 << 21
 _BLOCK = 1 << 20
 _UNITS = 1 << 13
+_MOST_SUMMED = 1 << 31
 _SIDES = ["after", "before"]
 
 
@@ -156,7 +157,13 @@ def unit_contexts(texts: DataFrame, lexicon: Lexicon, blocks: Blocks) -> DataFra
         for side in _SIDES:
             cells = [unpack(x.as_py()) for x, own in zip(part["near"], sides) if own == side]
             unit, other, n = map(np.concatenate, zip(*cells)) if cells else [np.zeros(0, np.int64)] * 3
-            codes, n = _summed(unit * lexicon.size + other, n)
+            codes = unit * lexicon.size + other
+            # Sums that 32 bits might not hold stay in the parts that came in.
+            if n.sum() < _MOST_SUMMED:
+                codes, n = _summed(codes, n)
+            else:
+                order = np.argsort(codes)
+                codes, n = codes[order], n[order]
             joined.append(pack(*np.divmod(codes, lexicon.size), n))
         return pa.table([part["block"][:1], *(pa.array([x], pa.binary()) for x in joined)], ["block", *_SIDES])
 
