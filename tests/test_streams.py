@@ -3,7 +3,9 @@ import time
 import pytest
 
 from tests.compare import assert_same_rows
+from txrisk.operators import feed_json
 from txrisk.plans import accounts, inputs, streams
+from txrisk.streaming import stateful
 
 CASES = [
     (streams.enrich_and_flag_stream, inputs.SILVER_SQL),
@@ -53,3 +55,11 @@ def test_late_first_copy_withdraws_a_later_one(spark, scratch):
         time.sleep(0.05)  # the stream takes files in the order of their modification times
     got = streams.dedupe_feed_stream(spark, scratch, max_files_per_trigger=1)
     assert sorted(r.source_file for r in got.collect()) == ["f0", "f60"]
+
+
+def test_transactions_share_the_state_of_resent_copies(spark, small_dir):
+    """A few hundred states hold all transactions, however many there are."""
+    streams.dedupe_feed_stream(spark, small_dir).count()
+    lines = spark.readStream.schema(spark.read.parquet(f"{small_dir}/feed_lines.parquet").schema).parquet(f"{small_dir}/feed_lines.parque[t]")
+    plan = stateful.drop_resent_copies(feed_json.parse_feed_lines(lines), groups=16)._jdf.queryExecution().analyzed().toString()
+    assert "_group" in plan.split("FlatMapGroupsInPandasWithState")[1].split("\n")[0]
