@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from txrisk.operators import synth
 from txrisk.operators.identity import phone_clusters
 from txrisk.plans import learning, streams, synthetic
+from txrisk.sources.batches import read_json_batches, write_json_batches
 
 
 def test_synth_customers_shape_and_shares(spark):
@@ -127,6 +128,15 @@ def test_json_batches_hold_rows_and_no_file_is_empty(spark, scratch):
     assert sum(map(len, files)) == 270 and all(0 < len(lines) <= 50 for lines in files)
 
 
+def test_json_batches_read_back_in_few_tasks(spark, scratch):
+    rows = spark.range(0, 20_000, 1, 2).selectExpr("id", "if(id % 3 = 0, null, concat('é\\n', id)) AS text")
+    write_json_batches(rows, f"{scratch}/batches")
+    back = read_json_batches(spark, f"{scratch}/batches", rows.schema)
+    assert len(glob.glob(f"{scratch}/batches/*.json")) == 400
+    assert back.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert back.count() == 20_000 and back.exceptAll(rows).count() == 0
+
+
 def test_synthetic_feed_has_ten_payments_for_each_customer(spark, small_dir):
     feed = synthetic.synth_feed_with_fraud(spark, small_dir)
     customers = spark.read.parquet(f"{small_dir}/bank_customers.parquet").select("customer_id").distinct().count()

@@ -10,9 +10,7 @@ from txrisk.operators import synth
 from txrisk.plans import inputs
 from txrisk.schemas import FEED_FIELDS, FEED_SCHEMA
 from txrisk.session import new_run_folder
-
-ROWS_PER_FILE = 50
-
+from txrisk.sources.batches import read_json_batches, write_json_batches
 
 def synth_customers(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """As many synthetic customers as the snapshot has distinct ids."""
@@ -40,22 +38,11 @@ def inject_fraud(spark: SparkSession, data_dir: str, seed: int = 42, rate: float
     return synth.inject_fraud(inputs.feed(spark, data_dir), seed, rate)
 
 
-def write_json_batches(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write JSON Lines files of at most ``rows_per_file`` rows; Spark's commit
-    protocol publishes each file whole.
-
-    The first partition gives a file even without rows, so rows are only spread anew if it
-    has none. A table without any rows gives one empty file."""
-    if df.where(F.spark_partition_id() == 0).isEmpty():
-        df = df.hint("rebalance")
-    df.write.option("maxRecordsPerFile", rows_per_file).json(path)
-
-
 def export_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feed's nine columns as small JSON Lines files and read them back."""
     path = f"{new_run_folder(spark, 'export')}/feed"
     write_json_batches(inputs.feed(spark, data_dir).select(*FEED_FIELDS), path)
-    return spark.read.schema(FEED_SCHEMA).json(path)
+    return read_json_batches(spark, path, FEED_SCHEMA)
 
 
 def synth_feed_with_fraud(spark: SparkSession, data_dir: str, seed: int = 42,
@@ -68,7 +55,7 @@ def synth_feed_with_fraud(spark: SparkSession, data_dir: str, seed: int = 42,
     planted = synth.inject_fraud(tx, seed, key=["transaction_id"])
     path = f"{new_run_folder(spark, 'synthetic-feed')}/feed"
     write_json_batches(planted, path)
-    return spark.read.schema(planted.schema).json(path)
+    return read_json_batches(spark, path, planted.schema)
 
 
 # Positions in landing order; rows equal in the three order columns are
