@@ -1,6 +1,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
+from txrisk.operators.joins import drop_most_unmatched
 from txrisk.plans import accounts, outcomes, quality, travel
 
 CASES = [
@@ -31,3 +32,10 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_unmatched_rows_are_dropped_before_a_join(spark):
+    rows = spark.range(100_000).selectExpr("concat('f', id % 1000) AS source_file", "cast(id AS int) AS line_no")
+    wanted = rows.where("line_no % 50 = 7")
+    kept = drop_most_unmatched(rows, wanted, ["source_file", "line_no"])
+    assert wanted.exceptAll(kept).count() == 0 and kept.count() < 2_100

@@ -12,6 +12,8 @@ of the next bucket may look back at is copied there as context.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,20 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df)
 
 
+def drop_most_unmatched(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``; none that matches is lost.
+
+    Every key of ``wanted`` sets one of 2^28 bits, and rows whose bit is not set are dropped
+    where they are read. The bits take 32 MB however many keys there are; the join that
+    follows then shuffles little more than the rows it keeps."""
+    bit = F.pmod(F.xxhash64(*keys), F.lit(1 << 28))
+    block, place = F.shiftright(bit, 15), bit.bitwiseAND(F.lit((1 << 15) - 1))
+    blocks = wanted.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    is_set = F.getbit(byte.cast("long"), place.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return rows.withColumn("_block", block).join(F.broadcast(blocks), "_block").where(is_set).drop("_block", "_bits")
+
+
 def bucket_with_halo(df: DataFrame, time_us: str | Column, horizon_us: int,
                      bucket_us: int = MICROS_PER_DAY) -> DataFrame:
     """Assign rows to time buckets, copying the last ``horizon_us`` of each

@@ -18,10 +18,15 @@ from pyspark.sql import functions as F
 from txrisk.config import RuleConfig
 from txrisk.functions.parsing import event_time
 from txrisk.operators import scoring
+from txrisk.operators.joins import drop_most_unmatched
+from txrisk.schemas import FEED_FIELDS
 from txrisk.sources.tables import read_table
 
 LINE_KEY = ("source_file", "line_no")
 
+# The transaction fields that silver rows are made of.
+SILVER_INPUTS = tuple(c for c in FEED_FIELDS if c != "city")
+
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payment_feed")
@@ -49,16 +54,18 @@ def timed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def silver_rows(spark: SparkSession, data_dir: str, keep: Sequence[str] = (),
                 rules: RuleConfig = scoring.DEFAULT_RULES, lines: bool = False) -> DataFrame:
     """Silver rows of every feed row (or of every distinct line with ``lines``)."""
-    tx = distinct_lines(spark, data_dir) if lines else feed(spark, data_dir)
+    tx = distinct_lines(spark, data_dir, *SILVER_INPUTS) if lines else feed(spark, data_dir)
     return scoring.silver(tx, customers(spark, data_dir), rules, keep=keep)
 
 
 def reviewed_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows, with their line key, of the distinct lines that analysts reviewed.
 
-    The feed is cut to the reviewed lines before repeats are removed."""
-    reviewed = read_table(spark, data_dir, "case_outcomes").select(*LINE_KEY)
-    tx = feed(spark, data_dir).join(reviewed, list(LINE_KEY), "left_semi").distinct()
+    The feed is cut to the reviewed lines before repeats are removed, and most other
+    lines are dropped before the join moves any."""
+    reviewed = read_table(spark, data_dir, "case_outcomes").select(*LINE_KEY).distinct()
+    likely = drop_most_unmatched(feed(spark, data_dir), reviewed, LINE_KEY)
+    tx = likely.join(reviewed, list(LINE_KEY)).distinct()
     return scoring.silver(tx, customers(spark, data_dir), keep=LINE_KEY)
 
 
