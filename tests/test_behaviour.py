@@ -18,3 +18,9 @@ CASES = [
 def test_matches_sql(spark, request, folder, job, sql):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir), sql, data_dir)
+
+
+def test_amount_history_needs_no_join(spark, small_dir):
+    """Each payment meets its history in one pass, without a copy of it to join back."""
+    plan = behaviour.amount_outlier_vs_history(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan

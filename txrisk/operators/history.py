@@ -9,9 +9,8 @@ split:
   halo: the tail of each day is copied into the next day as context
   (``bucket_with_halo``), so each task holds at most one customer-day plus
   the halo;
-* the 30-day amount history uses exact prefix sums: running totals within
-  customer-days plus per-day offsets from a small customer-by-day table, and
-  a probe row at t - 30 days that reads the running total there.
+* the 30-day amount history uses exact sums: running totals for the two days
+  it covers in part, and a small customer-by-day table for the days between.
 
 Input frames carry ``customer_id``, ``event_time`` (TIMESTAMP_NTZ) and the
 line key ``source_file``, ``line_no``; NULL customers or times never count.
@@ -104,58 +103,43 @@ def amount_outliers(lines: DataFrame, history_days: int = 30, min_history: int =
     """Lines whose amount exceeds mean + ``sigmas`` x sample stddev of the
     customer's own amounts in [t - history_days, t), given ``min_history`` of them.
 
-    Prefix sums of count, cents and squared cents (exact integers) are formed
-    per customer-day; per-day offsets come from a customer-by-day table. The
-    history of a line is the prefix before t minus the prefix before
-    t - history_days, read by a probe row placed at that time.
+    The history of a line on day d is the end of day d - history_days, the whole days
+    in between, and the start of day d. Days ``history_days`` apart share a partition, where
+    exact running totals of count, cents and squared cents give both ends; the whole days
+    come from a customer-by-day table, as one more row at the start of each day.
     """
     span = history_days * MICROS_PER_DAY
+    day = F.floor(F.col("t_us") / MICROS_PER_DAY).cast("long")
     data = (_timed(lines).where(is_finite(F.col("amount")))
-            .withColumn("cents", F.round(F.col("amount") * 100).cast("long")))
-    rows = data.select("customer_id", *KEY, "amount", "t_us", "cents",
-                       F.lit(False).alias("probe"))
-    probes = data.select("customer_id", *KEY, "amount", (F.col("t_us") - span).alias("t_us"),
-                         F.lit(0).cast("long").alias("cents"), F.lit(True).alias("probe"))
-    both = rows.unionByName(probes).withColumn(
-        "day", F.floor(F.col("t_us") / MICROS_PER_DAY).cast("long"))
-    weight = F.when(F.col("probe"), F.lit(0)).otherwise(F.lit(1))
+            .select("customer_id", *KEY, "amount", "t_us", day.alias("day"),
+                    F.round(F.col("amount") * 100).cast("long").alias("cents")))
     # Squared cents exceed 64 bits for large amounts, so only they are DECIMAL.
     square = F.col("cents").cast("decimal(38,0)") * F.col("cents").cast("decimal(38,0)")
 
-    # Totals of rows strictly before t within the customer-day.
-    before = (Window.partitionBy("customer_id", "day").orderBy("t_us")
-              .rangeBetween(Window.unboundedPreceding, -1))
-    local = both.withColumns({
-        "n_in": F.coalesce(F.sum(weight).over(before), F.lit(0)).cast("long"),
-        "s_in": F.coalesce(F.sum("cents").over(before), F.lit(0)).cast("long"),
-        "q_in": F.coalesce(F.sum(square).over(before), F.lit(0)).cast("decimal(38,0)"),
-    })
-
-    # Per-day offsets: totals of all earlier days of the customer. Probe days
-    # enter with zero weight so that every day a probe lands on has an offset.
-    per_day = (both.groupBy("customer_id", "day")
-               .agg(F.sum(weight).alias("n_d"), F.sum("cents").alias("s_d"),
-                    F.sum(square).alias("q_d")))
-    earlier = (Window.partitionBy("customer_id").orderBy("day")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = per_day.select(
-        "customer_id", "day",
-        F.coalesce(F.sum("n_d").over(earlier), F.lit(0)).cast("long").alias("n_off"),
-        F.coalesce(F.sum("s_d").over(earlier), F.lit(0)).cast("long").alias("s_off"),
-        F.coalesce(F.sum("q_d").over(earlier), F.lit(0)).cast("decimal(38,0)").alias("q_off"))
-    prefix = (local.join(offsets, ["customer_id", "day"])
-              .select("customer_id", *KEY, "amount", "probe",
-                      (F.col("n_in") + F.col("n_off")).alias("n"),
-                      (F.col("s_in") + F.col("s_off")).alias("s"),
-                      (F.col("q_in") + F.col("q_off")).alias("q")))
-    at_t = prefix.where(~F.col("probe")).drop("probe")
-    at_start = prefix.where("probe").select(*KEY, F.col("n").alias("n0"),
-                                            F.col("s").alias("s0"), F.col("q").alias("q0"))
-    hist = at_t.join(at_start, list(KEY)).select(
+    per_day = (data.groupBy("customer_id", "day")
+               .agg(F.count(F.lit(1)).alias("n_d"), F.sum("cents").alias("s_d"), F.sum(square).alias("q_d")))
+    recent = Window.partitionBy("customer_id").orderBy("day").rangeBetween(1 - history_days, 0)
+    whole_days = F.struct(*[(F.sum(f"{c}_d").over(recent) - F.col(f"{c}_d")).cast(kind).alias(c)
+                            for c, kind in (("n", "long"), ("s", "long"), ("q", "decimal(38,0)"))])
+    day_starts = per_day.select("customer_id", "day", (F.col("day") * MICROS_PER_DAY).alias("t_us"),
+                                whole_days.alias("whole_days"))
+
+    both = data.unionByName(day_starts, allowMissingColumns=True).withColumn("slot", F.pmod("day", F.lit(history_days)))
+    in_time = Window.partitionBy("customer_id", "slot").orderBy("t_us")
+
+    def in_part_days(value: F.Column) -> F.Column:
+        before, too_old = [F.coalesce(F.sum(value).over(in_time.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+                           for end in (-1, -span - 1)]
+        return before - too_old
+
+    whole = F.last("whole_days", ignorenulls=True).over(in_time.rangeBetween(Window.unboundedPreceding, 0))
+    sums = both.select("customer_id", *KEY, "amount", whole.alias("whole"), in_part_days(F.when(F.col("cents").isNotNull(), 1).otherwise(0)).alias("n"),
+                       in_part_days(F.col("cents")).alias("s"), in_part_days(square).alias("q"))
+    hist = sums.where(F.col("amount").isNotNull()).select(
         "customer_id", *KEY, "amount",
-        (F.col("n") - F.col("n0")).alias("prior_count"),
-        (F.col("s") - F.col("s0")).alias("s1"),
-        (F.col("q") - F.col("q0")).alias("s2"))
+        (F.col("n") + F.col("whole.n")).alias("prior_count"),
+        (F.col("s") + F.col("whole.s")).alias("s1"),
+        (F.col("q") + F.col("whole.q")).cast("decimal(38,0)").alias("s2"))
     n = F.col("prior_count")
     mean = F.col("s1").cast("double") / n / 100.0
     s1 = F.col("s1").cast("decimal(38,0)")
