@@ -43,7 +43,7 @@ def score_with_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud probability of every distinct landed line from the model last trained
     on this data (trained now if there is none)."""
     folder = recall(spark, "classifier", data_dir) or train(spark, data_dir)[0]
-    silver = inputs.silver_rows(spark, data_dir, keep=inputs.LINE_KEY, lines=True)
+    silver = inputs.silver_rows(spark, data_dir, keep=inputs.LINE_KEY)  # copies of a line have the same features
     scored = model.fraud_probability(PipelineModel.load(f"{folder}/model"), model.line_features(silver))
     return scored.select(*inputs.LINE_KEY, "fraud_probability")
 
