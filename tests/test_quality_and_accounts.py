@@ -1,6 +1,9 @@
+import re
+
 import pytest
 
 from tests.compare import assert_same_rows
+from txrisk.operators.feed_checks import dedupe_landed_rows
 from txrisk.operators.joins import drop_most_unmatched
 from txrisk.plans import accounts, outcomes, quality, travel
 
@@ -39,3 +42,19 @@ def test_unmatched_rows_are_dropped_before_a_join(spark):
     wanted = rows.where("line_no % 50 = 7")
     kept = drop_most_unmatched(rows, wanted, ["source_file", "line_no"])
     assert wanted.exceptAll(kept).count() == 0 and kept.count() < 2_100
+
+
+def test_dedupe_moves_each_value_once(spark, small_dir, capsys):
+    quality.dedupe_landed_rows(spark, small_dir).explain()
+    functions = re.findall(r"functions=\[(.*)\]", capsys.readouterr().out)
+    assert functions and not any("city" in f or "pin_mistakes" in f for f in functions)
+
+
+def test_zero_amounts_of_either_sign_are_one_transaction(spark):
+    rows = [("TX0001", 1, "A", "NL", "FUEL", amount, "2025-02-01 10:00", "0", True, name, 1, None)
+            for amount, name in ((0.0, "b"), (-0.0, "a"))]
+    feed = spark.createDataFrame(rows, "transaction_id string, customer_id long, city string, country string, category string, "
+                                 "amount double, timestamp string, pin_mistakes string, tx_succesful boolean, "
+                                 "source_file string, line_no int, landed_at timestamp_ntz")
+    kept = dedupe_landed_rows(feed).collect()
+    assert [(r.source_file, str(r.amount)) for r in kept] == [("a", "-0.0")]

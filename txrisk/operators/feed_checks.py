@@ -24,13 +24,14 @@ def dedupe_landed_rows(feed: DataFrame) -> DataFrame:
     """One row per transaction: rows equal in the nine transaction fields
     (NULL equal to NULL, NaN equal to NaN) collapse to the first landing.
 
-    ``min_by`` is a mergeable aggregate, so copies are combined map-side and a
-    transaction landed many times costs one row per task before the shuffle.
+    ``min`` is a mergeable aggregate, so copies are combined map-side and a
+    transaction landed many times costs one row per task before the shuffle. The
+    shuffled rows hold every value once: the fields are the key, the rest is what the
+    minimum is taken of. The amount is in both, because equal keys may be 0.0 and -0.0.
     """
-    cols = list(feed.columns)
-    first = F.min_by(F.struct(*cols), F.struct(*ORDER_OF_LANDING))
-    return (feed.groupBy(*FEED_FIELDS).agg(first.alias("row"))
-            .select(*[F.col("row")[c].alias(c) for c in cols]))
+    own = [*ORDER_OF_LANDING, *[c for c in feed.columns if c not in (*ORDER_OF_LANDING, *FEED_FIELDS)], "amount"]
+    return (feed.groupBy(*FEED_FIELDS).agg(F.min(F.struct(*own)).alias("_first"))
+            .select(*[F.col("_first")[c].alias(c) if c in own else F.col(c) for c in feed.columns]))
 
 
 def duplicate_transaction_ids(lines: DataFrame) -> DataFrame:
