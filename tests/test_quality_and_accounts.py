@@ -58,3 +58,10 @@ def test_zero_amounts_of_either_sign_are_one_transaction(spark):
                                  "source_file string, line_no int, landed_at timestamp_ntz")
     kept = dedupe_landed_rows(feed).collect()
     assert [(r.source_file, str(r.amount)) for r in kept] == [("a", "-0.0")]
+
+
+def test_reviewed_lines_move_only_the_columns_that_rules_read(spark, small_dir, capsys):
+    for job in (outcomes.detection_by_pattern,):
+        job(spark, small_dir).explain()
+        plan = capsys.readouterr().out
+        assert "spending_level" in plan and "city" not in plan and "tx_succesful" not in plan

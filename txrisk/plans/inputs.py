@@ -58,10 +58,11 @@ def reviewed_silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows, with their line key, of the distinct lines that analysts reviewed.
 
     The feed is cut to the reviewed lines before repeats are removed, and most other
-    lines are dropped before the join moves any."""
+    lines are dropped before the join moves any. Only columns that the caller goes on to
+    read are moved, because repeats are told by the line key alone."""
     reviewed = read_table(spark, data_dir, "case_outcomes").select(*LINE_KEY).distinct()
     likely = drop_most_unmatched(feed(spark, data_dir), reviewed, LINE_KEY)
-    tx = likely.join(reviewed, list(LINE_KEY)).distinct()
+    tx = likely.join(reviewed, list(LINE_KEY)).dropDuplicates(list(LINE_KEY))
     return scoring.silver(tx, customers(spark, data_dir), keep=LINE_KEY)
 
 
