@@ -61,7 +61,7 @@ def test_zero_amounts_of_either_sign_are_one_transaction(spark):
 
 
 def test_reviewed_lines_move_only_the_columns_that_rules_read(spark, small_dir, capsys):
-    for job in (outcomes.rule_hit_quality, outcomes.detection_by_pattern):
+    for job in (outcomes.rule_hit_quality, outcomes.severity_vs_outcome, outcomes.detection_by_pattern):
         job(spark, small_dir).explain()
         plan = capsys.readouterr().out
         assert "spending_level" in plan and "city" not in plan and "tx_succesful" not in plan
