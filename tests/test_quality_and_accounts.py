@@ -65,3 +65,13 @@ def test_reviewed_lines_move_only_the_columns_that_rules_read(spark, small_dir,
         job(spark, small_dir).explain()
         plan = capsys.readouterr().out
         assert "spending_level" in plan and "city" not in plan and "tx_succesful" not in plan
+
+
+def test_travel_periods_are_joined_without_sorting_payments(spark, small_dir, capsys):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        travel.travel_mode_exemption(spark, small_dir).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out

@@ -5,10 +5,9 @@ compare with the customer's own country of residence and clear the flag while
 the customer has announced travel.
 
 Travel notices are first merged into non-overlapping periods per customer.
-A transaction then matches at most one period, so the exemption never
-multiplies rows. Bounded periods are joined on (customer, day) after
-spreading each period over the days it covers; each customer's open-ended
-period (at most one after merging) is joined on the customer alone.
+The few periods of each customer who travels are then joined to the payments as one
+row, so the exemption never multiplies payments and, up to a checked number of
+travellers, moves none of them between tasks.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import normalized_country, trimmed
+from txrisk.operators.joins import size_checked_broadcast
 
 # Stand-in end for open-ended notices while merging (later than any real time).
 OPEN_END = "9999-12-31 00:00:00"
@@ -56,28 +56,19 @@ def merge_travel_notices(notices: DataFrame) -> DataFrame:
                          "notices")
 
 
-def travel_exempt(rows: DataFrame, periods: DataFrame, ts: str = "timestamp") -> DataFrame:
+def travel_exempt(rows: DataFrame, periods: DataFrame, ts: str = "timestamp",
+                  broadcast_max_rows: int = 5_000_000) -> DataFrame:
     """Add ``exempt``: the row's customer was travelling at ``ts``."""
-    bounded = (periods.where(F.col("period_end").isNotNull())
-               .withColumn("day", F.explode(F.sequence(F.to_date("period_start"),
-                                                       F.to_date("period_end"))))
-               .select("customer_id", "day", "period_start", "period_end"))
-    open_ended = (periods.where(F.col("period_end").isNull())
-                  .groupBy("customer_id").agg(F.min("period_start").alias("open_start")))
-    keyed = rows.withColumn("_day", F.to_date(ts))
+    span = F.struct("period_start", "period_end")
+    travellers = size_checked_broadcast(
+        periods.groupBy(F.col("customer_id").alias("_traveller")).agg(F.collect_list(span).alias("_periods")),
+        broadcast_max_rows)
     t = F.col(ts)
-    matched = (keyed.join(bounded.withColumnRenamed("customer_id", "_cid")
-                          .withColumnRenamed("day", "_pday"),
-                          (F.col("customer_id") == F.col("_cid")) & (F.col("_day") == F.col("_pday"))
-                          & (F.col("period_start") <= t) & (t < F.col("period_end")), "left")
-               .withColumn("_in_bounded", F.col("_cid").isNotNull())
-               .drop("_cid", "_pday", "period_start", "period_end"))
-    with_open = matched.join(open_ended.withColumnRenamed("customer_id", "_ocid"),
-                             F.col("customer_id") == F.col("_ocid"), "left")
-    exempt = (F.col("_in_bounded") | (t.isNotNull() & (F.col("open_start") <= t)))
-    return (with_open.withColumn("exempt", F.coalesce(exempt, F.lit(False)) & t.isNotNull()
-                                 & F.col("customer_id").isNotNull())
-            .drop("_ocid", "open_start", "_in_bounded", "_day"))
+    travelling = F.exists("_periods", lambda p: (p["period_start"] <= t)
+                          & (p["period_end"].isNull() | (t < p["period_end"])))
+    return (rows.join(travellers, F.col("customer_id") == F.col("_traveller"), "left")
+            .withColumn("exempt", F.coalesce(travelling, F.lit(False)))
+            .drop("_traveller", "_periods"))
 
 
 def residence_codes(customers_country: DataFrame, country_codes: DataFrame) -> DataFrame:
