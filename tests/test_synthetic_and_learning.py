@@ -155,3 +155,8 @@ def test_segments_cover_every_customer_with_payments(spark, small_dir):
     payers = spark.read.parquet(f"{small_dir}/payment_feed.parquet").where("customer_id is not null").select("customer_id").distinct()
     assert segments.agg(F.sum("customers")).first()[0] == payers.count()
     assert segments.select("segment").distinct().count() == 3
+
+
+def test_segments_read_saved_profiles(spark, small_dir, capsys):
+    learning.spending_segments(spark, small_dir).explain()
+    assert "FileScan" not in capsys.readouterr().out

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txrisk.operators import identity, model
 from txrisk.plans import inputs
-from txrisk.session import new_run_folder
+from txrisk.session import new_run_folder, shared_folder
 from txrisk.sources.saved import recall, remember
 
 SEED = 7
@@ -51,7 +51,8 @@ def score_with_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def spending_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer segments by observed spending, against assigned spending levels."""
     profiles = model.spending_profiles(inputs.silver_rows(spark, data_dir, lines=True))
-    return model.spending_segments(profiles, seed=SEED)
+    shared_folder(spark)  # names where checkpoint() saves the profiles, which every step of the clustering reads
+    return model.spending_segments(profiles.checkpoint(), seed=SEED)
 
 
 def shared_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
