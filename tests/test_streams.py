@@ -5,7 +5,7 @@ import pytest
 from tests.compare import assert_same_rows
 from txrisk.operators import feed_json
 from txrisk.plans import accounts, inputs, streams
-from txrisk.streaming import stateful
+from txrisk.streaming import aggregates, stateful
 
 CASES = [
     (streams.enrich_and_flag_stream, inputs.SILVER_SQL),
@@ -63,3 +63,21 @@ def test_transactions_share_the_state_of_resent_copies(spark, small_dir):
     lines = spark.readStream.schema(spark.read.parquet(f"{small_dir}/feed_lines.parquet").schema).parquet(f"{small_dir}/feed_lines.parque[t]")
     plan = stateful.drop_resent_copies(feed_json.parse_feed_lines(lines), groups=16)._jdf.queryExecution().analyzed().toString()
     assert "_group" in plan.split("FlatMapGroupsInPandasWithState")[1].split("\n")[0]
+
+
+def test_late_line_joins_two_sessions(spark, scratch):
+    """Made-up payments at 10:00, 10:50 and 10:25, taken up in that order, are one session."""
+    for part, minute in enumerate(("00", "50", "25")):
+        (spark.createDataFrame([(f"f{part}", 1, 7, f"2025-03-01 10:{minute}", 2.5)],
+                               "source_file string, line_no int, customer_id long, timestamp string, amount double")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/payment_feed.parquet"))
+        time.sleep(0.05)  # the stream takes files in the order of their modification times
+    got = streams.customer_sessions_stream(spark, scratch, max_files_per_trigger=1).collect()
+    assert [(r.customer_id, r.session_start.minute, r.session_end.minute, r.lines, float(r.total_amount)) for r in got] == [(7, 0, 50, 3, 7.5)]
+
+
+def test_customers_share_the_state_of_sessions(spark, small_dir):
+    """A few hundred states hold the sessions of all customers, however many there are."""
+    lines = aggregates.stream_lines(streams.stream_table(spark, small_dir, "payment_feed"))
+    plan = stateful.session_updates(lines)._jdf.queryExecution().analyzed().toString()
+    assert "_group" in plan.split("FlatMapGroupsInPandasWithState")[1].split("\n")[0]
