@@ -69,6 +69,14 @@ def test_inject_fraud_rates(spark):
     assert pins.where((F.col("pin_mistakes") != "3") | F.col("tx_succesful")).count() == 0
 
 
+def test_inject_fraud_moves_no_rows_with_unique_keys(spark):
+    base = synth.synth_transactions(spark, 5_000, 300, seed=1)
+    planted = synth.inject_fraud(base, seed=2, key=["transaction_id"], unique=True)
+    assert "Exchange" not in planted._jdf.queryExecution().executedPlan().toString()
+    numbered = synth.inject_fraud(base, seed=2, key=["transaction_id"])
+    assert planted.exceptAll(numbered).count() == 0 and numbered.exceptAll(planted).count() == 0
+
+
 def test_assign_transaction_ids(spark, small_dir):
     assert_same_rows(synthetic.assign_transaction_ids(spark, small_dir),
                      synthetic.ASSIGN_TRANSACTION_IDS_SQL, small_dir)

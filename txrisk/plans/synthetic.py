@@ -52,7 +52,7 @@ def synth_feed_with_fraud(spark: SparkSession, data_dir: str, seed: int = 42,
     rows read back with their labels."""
     m = inputs.customers(spark, data_dir).select("customer_id").distinct().count()
     tx = synth.synth_transactions(spark, m * per_customer, m, seed)
-    planted = synth.inject_fraud(tx, seed, key=["transaction_id"])
+    planted = synth.inject_fraud(tx, seed, key=["transaction_id"], unique=True)
     path = f"{new_run_folder(spark, 'synthetic-feed')}/feed"
     write_json_batches(planted, path)
     return read_json_batches(spark, path, planted.schema)
