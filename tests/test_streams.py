@@ -81,3 +81,18 @@ def test_customers_share_the_state_of_sessions(spark, small_dir):
     lines = aggregates.stream_lines(streams.stream_table(spark, small_dir, "payment_feed"))
     plan = stateful.session_updates(lines)._jdf.queryExecution().analyzed().toString()
     assert "_group" in plan.split("FlatMapGroupsInPandasWithState")[1].split("\n")[0]
+
+
+def test_daily_spend_shares_states_and_counts_copies_once(spark, small_dir, scratch):
+    """Made-up payments; a copy comes with a later micro-batch, and amounts exceed 64 bits of cents together."""
+    big = 9e17
+    for part, lines in enumerate(([(1, big), (2, big)], [(1, big), (3, 0.05), (4, float("nan"))])):
+        (spark.createDataFrame([("f", line, 7, "2025-03-01 10:00", amount, True) for line, amount in lines],
+                               "source_file string, line_no int, customer_id long, timestamp string, amount double, tx_succesful boolean")
+         .coalesce(1).write.mode("append").parquet(f"{scratch}/payment_feed.parquet"))
+        time.sleep(0.05)  # the stream takes files in the order of their modification times
+    got = streams.customer_spend_daily_stream(spark, scratch, max_files_per_trigger=1).collect()
+    assert [(r.customer_id, str(r.day), r.lines, r.succeeded, str(r.total_amount), r.max_amount) for r in got] == [
+        (7, "2025-03-01", 4, 4, "1800000000000000000.05", big)]
+    plan = aggregates.daily_spend(streams.stream_table(spark, small_dir, "payment_feed"))._jdf.queryExecution().analyzed().toString()
+    assert "_group" in plan and "Deduplicate" not in plan
