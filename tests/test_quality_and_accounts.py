@@ -75,3 +75,16 @@ def test_travel_periods_are_joined_without_sorting_payments(spark, small_dir, ca
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_only_transactions_landed_twice_are_moved_whole(spark):
+    """Made-up payments: two are equal but for the sign of zero, two in not-a-number, and one stands alone."""
+    rows = spark.createDataFrame(
+        [("TX1", 0.0, "a", 1), ("TX1", -0.0, "b", 1), ("TX2", float("nan"), "b", 2), ("TX2", float("nan"), "a", 2), ("TX3", 1.5, "b", 3)],
+        "transaction_id string, amount double, source_file string, line_no int").selectExpr(
+        "transaction_id", "7L as customer_id", "'x' as city", "'NL' as country", "cast(null as string) as category", "amount",
+        "'' as timestamp", "'0' as pin_mistakes", "true as tx_succesful", "source_file", "line_no", "timestamp_ntz'2025-03-01' as landed_at")
+    first = dedupe_landed_rows(rows)
+    assert sorted((r.transaction_id, r.source_file) for r in first.collect()) == [("TX1", "a"), ("TX2", "a"), ("TX3", "b")]
+    moved = first._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in moved and "RepartitionByExpression [_same" in moved

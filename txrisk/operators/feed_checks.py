@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.functions.parsing import iso_date, minutes_between
-from txrisk.operators.joins import size_checked_broadcast
+from txrisk.operators.joins import mark_likely_matches, size_checked_broadcast
 from txrisk.schemas import CUSTOMER_FIELDS, FEED_FIELDS
 
 ORDER_OF_LANDING = ("landed_at", "source_file", "line_no")
@@ -24,9 +24,24 @@ def dedupe_landed_rows(feed: DataFrame) -> DataFrame:
     """One row per transaction: rows equal in the nine transaction fields
     (NULL equal to NULL, NaN equal to NaN) collapse to the first landing.
 
-    ``min`` is a mergeable aggregate, so copies are combined map-side and a
-    transaction landed many times costs one row per task before the shuffle. The
-    shuffled rows hold every value once: the fields are the key, the rest is what the
+    Few transactions land twice, so whole rows are moved only for those whose hash of the
+    nine fields occurs again. A hash shared by chance costs a comparison, never a row.
+    """
+    # Adding 0.0 makes -0.0 equal to 0.0.
+    same = F.xxhash64(*[F.col(c) + F.lit(0.0) if c == "amount" else F.col(c) for c in FEED_FIELDS])
+    hashes = feed.select(same.alias("_same"))
+    # All rows of a hash meet before they are counted; a set number of tasks keeps each one's counts few.
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    again = hashes.repartition(tasks, "_same").groupBy("_same").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    marked = mark_likely_matches(feed.withColumn("_same", same), again, ["_same"], "_again").drop("_same")
+    once, repeated = marked.where(~F.col("_again")).drop("_again"), marked.where("_again").drop("_again")
+    return once.unionByName(_first_landings(repeated))
+
+
+def _first_landings(feed: DataFrame) -> DataFrame:
+    """The first landing of every transaction, by moving all rows.
+
+    The shuffled rows hold every value once: the fields are the key, the rest is what the
     minimum is taken of. The amount is in both, because equal keys may be 0.0 and -0.0.
     """
     own = [*ORDER_OF_LANDING, *[c for c in feed.columns if c not in (*ORDER_OF_LANDING, *FEED_FIELDS)], "amount"]

@@ -32,18 +32,27 @@ def size_checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df)
 
 
-def drop_most_unmatched(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` without most of those whose ``keys`` are not in ``wanted``; none that matches is lost.
+def mark_likely_matches(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with a BOOLEAN column ``name``: true for all whose ``keys`` are in ``wanted``, and few others.
 
-    Every key of ``wanted`` sets one of 2^28 bits, and rows whose bit is not set are dropped
-    where they are read. The bits take 32 MB however many keys there are; the join that
-    follows then shuffles little more than the rows it keeps."""
+    Every key of ``wanted`` sets one of 2^28 bits, which take 32 MB however many keys there
+    are. The keys are moved before their bits are put together, so no task sends bits of its own."""
     bit = F.pmod(F.xxhash64(*keys), F.lit(1 << 28))
     block, place = F.shiftright(bit, 15), bit.bitwiseAND(F.lit((1 << 15) - 1))
-    blocks = wanted.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(place).alias("_bits"))
+    blocks = (wanted.select(block.alias("_block"), place.alias("_place")).repartition("_block")
+              .groupBy("_block").agg(F.bitmap_construct_agg("_place").alias("_bits")))
     byte = F.conv(F.hex(F.substring("_bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     is_set = F.getbit(byte.cast("long"), place.bitwiseAND(F.lit(7)).cast("int")) == 1
-    return rows.withColumn("_block", block).join(F.broadcast(blocks), "_block").where(is_set).drop("_block", "_bits")
+    return (rows.withColumn("_block", block).join(F.broadcast(blocks), "_block", "left")
+            .withColumn(name, F.coalesce(is_set, F.lit(False))).drop("_block", "_bits"))
+
+
+def drop_most_unmatched(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` without most of those whose ``keys`` are not in ``wanted``; none that matches is lost.
+
+    Rows are dropped where they are read; the join that follows then shuffles little more
+    than the rows it keeps."""
+    return mark_likely_matches(rows, wanted, keys, "_likely").where("_likely").drop("_likely")
 
 
 def bucket_with_halo(df: DataFrame, time_us: str | Column, horizon_us: int,
