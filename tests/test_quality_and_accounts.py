@@ -88,3 +88,9 @@ def test_only_transactions_landed_twice_are_moved_whole(spark):
     assert sorted((r.transaction_id, r.source_file) for r in first.collect()) == [("TX1", "a"), ("TX2", "a"), ("TX3", "b")]
     moved = first._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in moved and "RepartitionByExpression [_same" in moved
+
+
+def test_reviews_are_joined_to_lines_once(spark, small_dir):
+    """Picking the reviewed lines and giving them their verdict takes one join, besides bits and customers."""
+    plan = outcomes.scored_reviewed_lines(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"\bJoin ", plan)) == 3

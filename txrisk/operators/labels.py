@@ -12,16 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.config import FLAG_COLUMNS, RuleConfig
-from txrisk.operators.scoring import DEFAULT_RULES, flag_count, lock_of, severity_of
-
-KEY = ["source_file", "line_no"]
-
-
-def labelled(silver_with_key: DataFrame, labels: DataFrame) -> DataFrame:
-    """Silver rows of reviewed lines with their ``label`` and ``flag_count``."""
-    return (silver_with_key.join(labels, KEY)
-            .withColumn("flag_count", flag_count()))
-
+from txrisk.operators.scoring import DEFAULT_RULES, lock_of, severity_of
 
 def _confusion(fires: Column, label: Column, name: str) -> list[Column]:
     return [F.count(F.when(fires & label, 1)).alias(f"{name}__tp"),

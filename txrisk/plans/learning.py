@@ -16,7 +16,7 @@ SEED = 7
 
 def labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of every distinct reviewed line, with its label and split."""
-    silver = inputs.reviewed_silver_rows(spark, data_dir)
+    silver = inputs.reviewed_silver_rows(spark, data_dir).drop("label", "reason_codes")
     features = model.line_features(silver)
     labels = inputs.latest_labels(spark, data_dir).select(*inputs.LINE_KEY, "label")
     return model.with_split(features.join(labels, list(inputs.LINE_KEY)), SEED)

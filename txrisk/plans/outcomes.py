@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from txrisk.operators import labels
+from txrisk.operators import labels, scoring
 from txrisk.plans import inputs
 from txrisk.plans.inputs import LABELS_SQL, SILVER_GOLD_SQL
 
 
 def scored_reviewed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows of distinct reviewed lines with their latest verdict."""
-    silver = inputs.reviewed_silver_rows(spark, data_dir)
-    return labels.labelled(silver, inputs.latest_labels(spark, data_dir))
+    return inputs.reviewed_silver_rows(spark, data_dir).withColumn("flag_count", scoring.flag_count())
 
 
 def rule_hit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
